@@ -188,3 +188,111 @@ def validate_billing_shares(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduplicate_admissions(spark: SparkSession, folder: str) -> DataFrame:
     return quality.deduplicate_admissions(_t(spark, folder, "admissions"))
+
+
+# -- sources, sinks and refreshes -----------------------------------------------------
+
+def load_table_admissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Full scan of the admissions table with its declared schema."""
+    return _t(spark, folder, "admissions")
+
+
+ADMISSIONS_PER_HOSPITAL_SQL = """
+SELECT h.hospital_id, h.hospital_name, COUNT(DISTINCT a.admission_id) AS stays,
+       COUNT(DISTINCT a.patient_id) AS patients
+FROM admissions a JOIN hospitals h ON a.hospital_id = h.hospital_id
+GROUP BY h.hospital_id, h.hospital_name
+"""
+
+
+def run_query(spark: SparkSession, folder: str, sql: str = ADMISSIONS_PER_HOSPITAL_SQL) -> DataFrame:
+    """Ad hoc SQL over the operational tables registered as views."""
+    from wardstat.sources.schemas import OPERATIONAL_TABLES
+    from wardstat.sources.tables import run_query as run
+    return run(spark, sql, {n: _t(spark, folder, n) for n in OPERATIONAL_TABLES})
+
+
+def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from wardstat.sources.schemas import OPERATIONAL_TABLES
+    from wardstat.sources.sinks import table_row_counts as counts
+    return counts({n: _t(spark, folder, n) for n in OPERATIONAL_TABLES})
+
+
+def seed_conditions_if_empty(spark: SparkSession, folder: str, loaded_at: str = "2025-01-01 00:00:00") -> DataFrame:
+    """The diagnosis table, seeded from its own rows only if it were empty."""
+    from wardstat.sources.sinks import seed_if_empty
+    existing = _t(spark, folder, "medical_conditions")
+    return seed_if_empty(existing, existing.drop("created_date"), loaded_at)
+
+
+def load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from wardstat.plans.refresh import SUMMARY_TABLES, load_summary as summary
+    return summary({n: _t(spark, folder, n) for n in SUMMARY_TABLES})
+
+
+def register_views(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    from wardstat.plans.refresh import register_views as register
+    from wardstat.sources.schemas import OPERATIONAL_TABLES
+    return register(spark, {n: _t(spark, folder, n) for n in OPERATIONAL_TABLES}, as_of)
+
+
+def export_extracts(spark: SparkSession, folder: str, directory: str | None = None) -> DataFrame:
+    """Every operational table as a headed CSV extract in a new folder."""
+    from wardstat.session import scratch_dir
+    from wardstat.sources.schemas import OPERATIONAL_TABLES
+    from wardstat.sources.sinks import export_extracts as export
+    directory = directory or scratch_dir(spark, "extracts")
+    return export({n: _t(spark, folder, n) for n in OPERATIONAL_TABLES}, directory)
+
+
+def dashboard_export(spark: SparkSession, folder: str, directory: str | None = None) -> DataFrame:
+    from wardstat.plans.refresh import BASE_EXTRACTS, dashboard_export as export
+    from wardstat.session import scratch_dir
+    directory = directory or scratch_dir(spark, "dashboard")
+    return export({n: _t(spark, folder, n) for n in BASE_EXTRACTS}, directory)
+
+
+def export_view_extracts(spark: SparkSession, folder: str, directory: str | None = None,
+                         as_of=DEFAULT_AS_OF) -> DataFrame:
+    from wardstat.plans.refresh import export_view_extracts as export
+    from wardstat.session import scratch_dir
+    from wardstat.sources.schemas import OPERATIONAL_TABLES
+    directory = directory or scratch_dir(spark, "view-extracts")
+    return export({n: _t(spark, folder, n) for n in OPERATIONAL_TABLES}, directory, as_of)
+
+
+def admissions_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Rebuild the admissions table into ``target`` and return its rows."""
+    from wardstat.plans.refresh import LOADED_ADMISSION_COLUMNS, load_admissions
+    from wardstat.session import scratch_dir
+    target = target or scratch_dir(spark, "admissions-load")
+    loaded = load_admissions(_t(spark, folder, "admissions"), _t(spark, folder, "patients"), target)
+    return loaded.select(*LOADED_ADMISSION_COLUMNS)
+
+
+def nightly_refresh(spark: SparkSession, folder: str, target: str | None = None,
+                    extracts_dir: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    from wardstat.plans.refresh import nightly_refresh as refresh
+    from wardstat.session import scratch_dir
+    target = target or scratch_dir(spark, "refresh")
+    extracts_dir = extracts_dir or scratch_dir(spark, "refresh-extracts")
+    return refresh(spark, folder, target, extracts_dir, as_of)
+
+
+def validate_and_split_admissions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write clean and quarantined stays under ``target``; return the quarantine."""
+    from wardstat.session import scratch_dir
+    target = target or scratch_dir(spark, "validated")
+    return quality.split_admissions(
+        _t(spark, folder, "admissions"), _t(spark, folder, "patients"), _t(spark, folder, "hospitals"),
+        _t(spark, folder, "departments"), _t(spark, folder, "medical_conditions"),
+        f"{target}/admissions.parquet", f"{target}/admissions_quarantine.parquet").select("admission_id", "reasons")
+
+
+def write_deduplicated_admissions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write one row per stay to ``target`` and return the table as written."""
+    from wardstat.session import scratch_dir
+    from wardstat.sources.sinks import overwrite_table
+    target = target or scratch_dir(spark, "deduplicated")
+    overwrite_table(quality.deduplicate_admissions(_t(spark, folder, "admissions")), target, "admissions")
+    return load_table(spark, target, "admissions")
