@@ -1,5 +1,8 @@
-"""Every query with reference SQL returns the same rows as DuckDB over the
-same tables."""
+"""Every library query with reference SQL returns the same rows as DuckDB
+over the same tables, on the regular tables and on the odd ones (NULLs,
+repeated rows, repeated keys)."""
+
+import os
 
 import pytest
 
@@ -7,7 +10,14 @@ from tests.compare import assert_same, duckdb_over
 from wardstat import jobs
 from wardstat.plans.reference_sql import available, reference_sql
 
-LIBRARY_QUERIES = [name for name in available() if hasattr(jobs, name)]
+JOB_FOR = {"load_table": "load_table_admissions", "deduplicate_admissions": "write_deduplicated_admissions"}
+LIBRARY_QUERIES = [n for n in available() if hasattr(jobs, JOB_FOR.get(n, n))]
+# Queries that write extracts or state run on the regular tables only.
+WRITERS = {"export_extracts", "dashboard_export"}
+
+
+def _job(name):
+    return getattr(jobs, JOB_FOR.get(name, name))
 
 
 @pytest.fixture(scope="module")
@@ -17,16 +27,12 @@ def duck(sf001):
 
 @pytest.mark.parametrize("name", LIBRARY_QUERIES)
 def test_matches_reference_sql(spark, sf001, duck, name):
-    df = getattr(jobs, name)(spark, sf001)
-    assert_same(df, duck, reference_sql(name))
+    assert_same(_job(name)(spark, sf001), duck, reference_sql(name))
 
 
-@pytest.mark.parametrize("name", ["hospital_kpis", "patient_journey", "label_readmissions",
-                                  "high_risk_patients", "validate_admissions"])
+@pytest.mark.parametrize("name", [n for n in LIBRARY_QUERIES if n not in WRITERS and not n.startswith("stream_")])
 def test_odd_tables_match_reference_sql(spark, data_root, name):
-    folder = f"{data_root}/../odd" if not data_root.endswith("testdata") else f"{data_root}/odd"
-    import os
+    folder = os.path.join(data_root, "odd")
     if not os.path.isdir(folder):
         pytest.skip("no odd tables")
-    df = getattr(jobs, name)(spark, folder)
-    assert_same(df, duckdb_over(folder), reference_sql(name))
+    assert_same(_job(name)(spark, folder), duckdb_over(folder), reference_sql(name))

@@ -296,3 +296,58 @@ def write_deduplicated_admissions(spark: SparkSession, folder: str, target: str
     target = target or scratch_dir(spark, "deduplicated")
     overwrite_table(quality.deduplicate_admissions(_t(spark, folder, "admissions")), target, "admissions")
     return load_table(spark, target, "admissions")
+
+
+# -- streaming -----------------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    from wardstat.session import scratch_dir
+    root = scratch_dir(spark, name)
+    return f"{root}/state", f"{root}/checkpoint"
+
+
+def stream_ingest_admissions(spark: SparkSession, folder: str) -> DataFrame:
+    from wardstat.streaming.jobs import ingest_admissions
+    state, checkpoint = _stream_dirs(spark, "stream-ingest")
+    return ingest_admissions(spark, folder, f"{state}/admissions", f"{state}/quarantine", checkpoint)
+
+
+def stream_daily_admissions(spark: SparkSession, folder: str) -> DataFrame:
+    from wardstat.streaming.jobs import daily_admissions
+    return daily_admissions(spark, folder, *_stream_dirs(spark, "stream-daily"))
+
+
+def stream_readmission_labels(spark: SparkSession, folder: str) -> DataFrame:
+    from wardstat.streaming.jobs import readmission_labels
+    return readmission_labels(spark, folder, *_stream_dirs(spark, "stream-labels"))
+
+
+def stream_hospital_census(spark: SparkSession, folder: str) -> DataFrame:
+    from wardstat.streaming.jobs import hospital_census
+    return hospital_census(spark, folder, *_stream_dirs(spark, "stream-census"))
+
+
+def stream_billing_status_totals(spark: SparkSession, folder: str) -> DataFrame:
+    from wardstat.streaming.jobs import billing_status_totals
+    return billing_status_totals(spark, folder, *_stream_dirs(spark, "stream-billing"))
+
+
+def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    from wardstat.streaming.jobs import monthly_revenue as revenue
+    return revenue(spark, folder, *_stream_dirs(spark, "stream-revenue"))
+
+
+def stream_abnormal_lab_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from wardstat.streaming.jobs import abnormal_lab_counts
+    return abnormal_lab_counts(spark, folder, *_stream_dirs(spark, "stream-labs"))
+
+
+# -- model --------------------------------------------------------------------------------
+
+def readmission_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of every stay from a readmission model trained on a hash split."""
+    from wardstat.plans.model import readmission_risk_model as train
+    scores, _ = train(_t(spark, folder, "admissions"), _t(spark, folder, "medical_conditions"),
+                      _t(spark, folder, "billing"), _t(spark, folder, "patient_procedures"),
+                      _t(spark, folder, "patient_medications"), _t(spark, folder, "lab_results"))
+    return scores
