@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 CSV_OPTIONS = {
     "header": "true",
     "nullValue": "",
-    "emptyValue": '""',
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -27,6 +26,11 @@ CSV_OPTIONS = {
 }
 
 
+# Quoted empty fields ("") are read as this marker and turned back into empty
+# strings, so that they stay distinct from unquoted empty fields (NULL).
+EMPTY_MARKER = "\u0001"
+
+
 class HeaderMismatch(ValueError):
     """The CSV header does not name exactly the declared columns."""
 
@@ -77,8 +81,15 @@ def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType) -> Da
     reader = spark.read.schema(in_file_order).option("multiLine", "true").option("mode", "FAILFAST")
     for key, value in CSV_OPTIONS.items():
         reader = reader.option(key, value)
-    raw = reader.csv(path)
-    return raw.select([F.col(declared_name_in(header, f.name)).alias(f.name) for f in schema.fields])
+    raw = reader.option("emptyValue", EMPTY_MARKER).csv(path)
+
+    def column(field: T.StructField):
+        col = F.col(declared_name_in(header, field.name))
+        if isinstance(field.dataType, T.StringType):
+            col = F.when(col == EMPTY_MARKER, F.lit("")).otherwise(col)
+        return col.alias(field.name)
+
+    return raw.select([column(f) for f in schema.fields])
 
 
 def declared_name_in(header: list[str], name: str) -> str:

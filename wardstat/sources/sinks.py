@@ -82,7 +82,8 @@ def append_table(df: DataFrame, target, name: str, columns: Iterable[str],
         for key, value in target.properties.items():
             writer = writer.option(key, value)
         writer.mode("errorifexists").save()
-        names = ", ".join(f.name for f in schema.fields)
+        # Spark creates JDBC tables with quoted column names; quote them alike.
+        names = ", ".join(f'"{f.name}"' for f in schema.fields)
         try:
             _jdbc_transaction(rows.sparkSession, target, [
                 f"INSERT INTO {name} ({names}) SELECT {names} FROM {staging}"])

@@ -60,11 +60,11 @@ def load_table(spark: SparkSession, source, name: str,
     schema = schema or SCHEMAS[name]
     if isinstance(source, JdbcSource):
         reader = spark.read.format("jdbc").option("url", source.url).option("dbtable", name) \
-            .option("fetchsize", source.fetch_size)
+            .option("fetchsize", source.fetch_size).option("preferTimestampNTZ", "true")
         for key, value in source.properties.items():
             reader = reader.option(key, value)
         if name in source.predicates:
-            props = dict(source.properties)
+            props = {**source.properties, "preferTimestampNTZ": "true"}
             df = spark.read.jdbc(source.url, name, predicates=source.predicates[name],
                                  properties=props)
         else:

@@ -35,7 +35,8 @@ def read_table_stream(spark: SparkSession, folder: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_dir(spark, path):
-        return reader.parquet(path)
+        # Landing folders may nest files by arrival (one subfolder per drop).
+        return reader.option("recursiveFileLookup", "true").parquet(path)
     # A single file: a one-file glob keeps the file source happy.
     return reader.option("basePath", folder).parquet(path[:-1] + "[" + path[-1] + "]")
 
