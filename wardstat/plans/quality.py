@@ -11,6 +11,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardstat.session import checkpoint_root
+
 
 def _reasons(checks: list[tuple[str, Column]]) -> Column:
     """Names of the failed checks, in the listed order."""
@@ -62,6 +64,7 @@ def split_admissions(admissions: DataFrame, patients: DataFrame, hospitals: Data
     reasons to ``quarantine_path``; clean plus quarantined stays are all
     distinct stays.  The checks run once: the checked frame is checkpointed
     before the two writes.  Returns the quarantine table as written."""
+    checkpoint_root(admissions.sparkSession)
     checked = admission_checks(admissions, patients, hospitals, departments, medical_conditions) \
         .checkpoint(eager=True)
     checked.filter(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(clean_path)

@@ -93,11 +93,12 @@ def dashboard_frames(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 def dashboard_export(tables: Mapping[str, DataFrame], directory: str) -> DataFrame:
     """Write the dashboard extracts into ``directory``; one status row each.
 
-    Base tables are written in parallel part files; the aggregates, whose
-    size is bounded by the dimension tables, are gathered into one file.
+    Base tables and the per-hospital aggregate are written in parallel part
+    files; the per-diagnosis and per-month aggregates, bounded by the
+    diagnosis list and the calendar, are gathered into one file each.
     """
     return export_extracts(dashboard_frames(tables), directory,
-                           single_file=["hospital_kpis", "readmission_by_diagnosis", "monthly_revenue"])
+                           single_file=["readmission_by_diagnosis", "monthly_revenue"])
 
 
 VIEW_NAMES = ["hospital_kpis", "department_performance", "readmission_by_diagnosis", "patient_journey",

@@ -156,8 +156,8 @@ def seed_if_empty(existing: DataFrame, seed: DataFrame, loaded_at) -> DataFrame:
     stamped with ``loaded_at`` as created_date.  Never merges."""
     if not existing.isEmpty():
         return existing
-    stamp = F.lit(loaded_at).cast("timestamp_ntz") if not isinstance(loaded_at, str) \
-        else F.to_timestamp_ntz(F.lit(loaded_at))
+    text = loaded_at if isinstance(loaded_at, str) else loaded_at.isoformat(sep=" ")
+    stamp = F.to_timestamp_ntz(F.lit(text))
     stamped = seed.drop("created_date").withColumn("created_date", stamp)
     return stamped.select(*[F.col(c).cast(existing.schema[c].dataType) for c in existing.columns])
 
