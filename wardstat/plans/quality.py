@@ -95,26 +95,40 @@ def referential_integrity_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     orphan rows whose value matches no parent value exactly, and distinct
     orphan values.
 
-    Child values are first counted per distinct value, so the lookup
-    against the parent keys works on distinct values, not on every row.
+    All references are checked in one plan: child values are counted per
+    (relation, value) and parent keys are collected per parent column, both
+    keyed by text (a bigint key and its decimal text identify each other
+    exactly), then one join and one aggregate report every relation.
     """
-    parts = []
+    values, keys = None, None
+    parents = {}
     for child, ccol, parent, pcol in RELATIONS:
-        values = tables[child].filter(F.col(ccol).isNotNull()) \
-            .groupBy(F.col(ccol).alias("v")).agg(F.count(F.lit(1)).alias("n"))
-        keys = tables[parent].select(F.col(pcol).alias("v")).distinct().withColumn("known", F.lit(True))
-        orphan = F.col("known").isNull()
-        stats = values.join(keys, "v", "left").agg(
-            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("child_rows"),
-            F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("long").alias("orphan_rows"),
-            F.count(F.when(orphan, F.lit(1))).cast("long").alias("orphan_values"),
-        )
-        parts.append(stats.select(F.lit(f"{child}.{ccol}->{parent}.{pcol}").alias("relation"),
-                                  "child_rows", "orphan_rows", "orphan_values"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        name = f"{child}.{ccol}->{parent}.{pcol}"
+        target = f"{parent}.{pcol}"
+        part = tables[child].filter(F.col(ccol).isNotNull()).select(
+            F.lit(name).alias("relation"), F.lit(target).alias("target"), F.col(ccol).cast("string").alias("v"))
+        values = part if values is None else values.unionByName(part)
+        parents[target] = (parent, pcol)
+    for target, (parent, pcol) in parents.items():
+        part = tables[parent].filter(F.col(pcol).isNotNull()).select(
+            F.lit(target).alias("target"), F.col(pcol).cast("string").alias("v"))
+        keys = part if keys is None else keys.unionByName(part)
+    counted = values.groupBy("relation", "target", "v").agg(F.count(F.lit(1)).alias("n"))
+    known = keys.distinct().withColumn("known", F.lit(True))
+    orphan = F.col("known").isNull()
+    stats = counted.join(known, ["target", "v"], "left").groupBy("relation").agg(
+        F.sum("n").cast("long").alias("child_rows"),
+        F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("long").alias("orphan_rows"),
+        F.count(F.when(orphan, F.lit(1))).cast("long").alias("orphan_values"),
+    )
+    names = values.sparkSession.createDataFrame(
+        [(f"{c}.{cc}->{p}.{pc}",) for c, cc, p, pc in RELATIONS], "relation string")
+    return names.join(stats, "relation", "left").select(
+        "relation",
+        F.coalesce("child_rows", F.lit(0)).cast("long").alias("child_rows"),
+        F.coalesce("orphan_rows", F.lit(0)).cast("long").alias("orphan_rows"),
+        F.coalesce("orphan_values", F.lit(0)).cast("long").alias("orphan_values"),
+    )
 
 
 def validate_billing_shares(billing: DataFrame) -> DataFrame:
