@@ -351,3 +351,9 @@ def readmission_risk_model(spark: SparkSession, folder: str) -> DataFrame:
                       _t(spark, folder, "billing"), _t(spark, folder, "patient_procedures"),
                       _t(spark, folder, "patient_medications"), _t(spark, folder, "lab_results"))
     return scores
+
+
+def readmission_index_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stay, whether and when the patient is admitted again after discharge."""
+    from wardstat.operators.readmissions import readmission_index_labels as index_labels
+    return index_labels(_t(spark, folder, "admissions"))
