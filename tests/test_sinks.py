@@ -4,7 +4,6 @@ import os
 import tempfile
 import uuid
 from datetime import datetime
-from decimal import Decimal
 
 import pytest
 

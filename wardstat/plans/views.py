@@ -29,7 +29,6 @@ from wardstat.functions.rounding import money_mean, money_value, rounded_ratio,
 from wardstat.functions.text import full_name
 from wardstat.operators.hierarchy import chain_walk
 from wardstat.operators.stays import (
-    bills_per_stay,
     distinct_stays,
     in_trailing_window,
     resum,
@@ -523,8 +522,8 @@ def high_risk_patients(patients: DataFrame, admissions: DataFrame, patient_medic
     and an additive, uncapped risk score.
 
     With ``fan_out`` the counts and costs are taken over stay x history row x
-    bill, as the original view joined them, so a patient with three history
-    rows has every readmission, ICU stay and cost counted three times.  The
+    bill, the joined rows of the view's definition, so a patient with three
+    history rows has every readmission, ICU stay and cost counted three times.  The
     fan-out is applied as a multiplier on per-patient aggregates; no rows are
     multiplied.  Without it each stay and bill counts once.
     """
