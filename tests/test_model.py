@@ -21,3 +21,13 @@ def test_held_out_auc_and_scores(spark, sf001):
                                     t["admissions"].primary_diagnosis_id == t["medical_conditions"].condition_id) \
         .select("admission_id").distinct().count()
     assert stats.n == eligible
+
+
+def test_index_labels_train_too(spark, sf001):
+    t = {n: load_table(spark, sf001, n) for n in ["admissions", "medical_conditions", "billing",
+                                                   "patient_procedures", "patient_medications", "lab_results"]}
+    scores, auc = readmission_risk_model(t["admissions"], t["medical_conditions"], t["billing"],
+                                         t["patient_procedures"], t["patient_medications"], t["lab_results"],
+                                         label="index")
+    assert 0.0 <= auc <= 1.0
+    assert scores.filter(F.col("readmission_within_30days") == 1).count() > 0

@@ -149,3 +149,34 @@ def test_jdbc_round_trip_with_parallel_read_and_atomic_append(spark):
     assert rows(back) == rows(src)
     append_table(src.limit(2), db, "hospitals", ["hospital_id", "hospital_name"])
     assert load_table(spark, db, "hospitals").count() == 10
+
+
+def test_jdbc_ad_hoc_query_runs_in_the_database(spark):
+    from wardstat.sources.tables import run_query
+    url = f"jdbc:derby:memory:wardstatq{uuid.uuid4().hex[:8]};create=true"
+    db = JdbcSource(url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    src = spark.createDataFrame([(i, f"H{i}", None, "C", "NY", "01234", "5", i * 10, None, "General", None,
+                                  datetime(2022, 1, 1)) for i in range(1, 5)], HOSPITALS)
+    overwrite_table(src, db, "hospitals")
+    out = run_query(spark, 'SELECT COUNT(*) AS n, SUM("total_beds") AS beds FROM hospitals', source=db).first()
+    assert (int(out[0]), int(out[1])) == (4, 100)
+
+
+def test_split_keeps_every_stay_once(spark, scratch):
+    from wardstat.plans.quality import split_admissions
+    from wardstat.sources.schemas import DEPARTMENTS, PATIENTS
+    # Made-up stays: one clean, one with an unknown patient and a discharge before admission.
+    a = admissions_frame(spark, [
+        {"admission_id": 1, "patient_id": 1, "admission_date": ts(1), "discharge_date": ts(2)},
+        {"admission_id": 2, "patient_id": 9, "admission_date": ts(5), "discharge_date": ts(3)},
+        {"admission_id": 2, "patient_id": 9, "admission_date": ts(5), "discharge_date": ts(3)},
+    ])
+    p = spark.createDataFrame([(1,) + (None,) * 16], PATIENTS)
+    h = spark.createDataFrame([(1,) + (None,) * 11], HOSPITALS)
+    d = spark.createDataFrame([], DEPARTMENTS)
+    mc = spark.createDataFrame([("C1", "One", "X", "Cat", "Mild", None, datetime(2020, 1, 1))], MEDICAL_CONDITIONS)
+    q = split_admissions(a, p, h, d, mc, f"{scratch}/clean", f"{scratch}/quarantine")
+    clean = spark.read.parquet(f"{scratch}/clean")
+    assert [r.admission_id for r in clean.collect()] == [1]
+    bad = q.collect()
+    assert len(bad) == 1 and bad[0].reasons == ["unknown_patient", "discharge_before_admission"]
