@@ -180,3 +180,21 @@ def test_split_keeps_every_stay_once(spark, scratch):
     assert [r.admission_id for r in clean.collect()] == [1]
     bad = q.collect()
     assert len(bad) == 1 and bad[0].reasons == ["unknown_patient", "discharge_before_admission"]
+
+
+def test_lower_case_headers_read_the_same(spark, scratch):
+    from wardstat.sources.csv import CSV_OPTIONS
+    src = odd_hospitals(spark)
+    writer = src.write.mode("overwrite")
+    for key, value in CSV_OPTIONS.items():
+        writer = writer.option(key, value)
+    writer.csv(f"{scratch}/lower")
+    assert rows(read_csv_extract(spark, f"{scratch}/lower", HOSPITALS)) == rows(src)
+
+
+def test_deduplication_is_idempotent(spark):
+    from wardstat.plans.quality import deduplicate_admissions
+    row = {"admission_id": 1, "patient_id": 1, "admission_date": ts(0)}
+    once = deduplicate_admissions(admissions_frame(spark, [row, row, {**row, "admission_id": 2}]))
+    assert once.count() == 2
+    assert rows(deduplicate_admissions(once)) == rows(once)
