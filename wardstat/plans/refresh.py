@@ -47,10 +47,15 @@ def rebuild_admissions(raw: DataFrame, patients: DataFrame) -> DataFrame:
 
 def load_admissions(raw: DataFrame, patients: DataFrame, target) -> DataFrame:
     """Rebuild the admissions table, overwrite it at ``target`` and return
-    the table as stored."""
+    the table as stored.  For a Parquet target the load report (rows and the
+    mean of both readmission flags) is written beside it as
+    ``admissions_load_report``."""
     spark = raw.sparkSession
     overwrite_table(rebuild_admissions(raw, patients), target, "admissions")
-    return load_table(spark, target, "admissions")
+    loaded = load_table(spark, target, "admissions")
+    if isinstance(target, str):
+        flag_report(loaded).write.mode("overwrite").parquet(f"{target.rstrip('/')}/admissions_load_report.parquet")
+    return loaded
 
 
 def flag_report(admissions: DataFrame) -> DataFrame:
