@@ -357,3 +357,13 @@ def readmission_index_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Per stay, whether and when the patient is admitted again after discharge."""
     from wardstat.operators.readmissions import readmission_index_labels as index_labels
     return index_labels(_t(spark, folder, "admissions"))
+
+
+def admission_type_profile(spark: SparkSession, folder: str) -> DataFrame:
+    from wardstat.plans.clinical import admission_type_profile as profile
+    return profile(_t(spark, folder, "admissions"))
+
+
+def lab_test_volume(spark: SparkSession, folder: str) -> DataFrame:
+    from wardstat.plans.clinical import lab_test_volume as volume
+    return volume(_t(spark, folder, "lab_results"), _t(spark, folder, "admissions"))
