@@ -36,3 +36,19 @@ def test_odd_tables_match_reference_sql(spark, data_root, name):
     if not os.path.isdir(folder):
         pytest.skip("no odd tables")
     assert_same(_job(name)(spark, folder), duckdb_over(folder), reference_sql(name))
+
+
+ORDERED = ["department_performance", "readmission_by_diagnosis", "patient_journey", "readmission_risk_factors",
+           "monthly_revenue", "payment_metrics", "los_analysis", "icu_metrics", "daily_admission_trends",
+           "seasonal_patterns", "high_risk_patients", "capacity_metrics", "export_readmission_by_diagnosis",
+           "export_monthly_revenue"]
+
+
+@pytest.mark.parametrize("name", ORDERED)
+def test_ordered_views_keep_the_same_order(spark, sf001, duck, name):
+    def norm(rows):
+        return [tuple(round(v, 6) if isinstance(v, float) else (float(v) if hasattr(v, "as_tuple") else v)
+                      for v in r) for r in rows]
+    got = norm(tuple(r) for r in _job(name)(spark, sf001).collect())
+    want = norm(duck.execute(reference_sql(name)).fetchall())
+    assert got == want

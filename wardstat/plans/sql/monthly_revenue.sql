@@ -25,4 +25,4 @@ SELECT year_month, year::INTEGER AS year, month::INTEGER AS month, department_na
        CASE WHEN cn <> 0 THEN sign(cs) * ((2 * abs(cs) * 100 + 100 * cn) // (2 * 100 * cn)) / 100.0 END AS avg_revenue_per_admission,
        CASE WHEN pc <> 0 THEN sign(cs - pc) * sign(pc) * ((2 * abs(100 * (cs - pc)) * 100 + abs(pc)) // (2 * abs(pc))) / 100.0 END AS revenue_growth_pct
 FROM w
-ORDER BY year_month DESC, total_revenue DESC NULLS FIRST, department_name, hospital_name
+ORDER BY year_month DESC, total_revenue DESC NULLS FIRST, department_id, hospital_name
