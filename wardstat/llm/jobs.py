@@ -4,11 +4,15 @@ and returns the result."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.llm import languages, quality_rules, toxicity
+from wardstat.llm import (languages, packing, quality_rules, subwords, toxicity, training_order, vector_search,
+                          web_archive)
 from wardstat.llm.labelled import held_out
+from wardstat.session import scratch_dir
 from wardstat.sources.tables import table_path
 
 
@@ -16,6 +20,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def _vocabulary(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Measurements, failure bits and verdicts of every document."""
     rows = quality_rules.ledger(_table(spark, folder, "documents"))
@@ -40,3 +49,40 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score_toxicity(documents.select("doc_id", "text"), model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"), "evidence")
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Every document's tokens, packed into sequences of 1024."""
+    return packing.pack_documents(_table(spark, folder, "documents"), tokenizer or _vocabulary("byte_bpe_50k.json"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to web archives, then look all of them up again through the capture index."""
+    pages, archive = _table(spark, folder, "pages"), scratch_dir(spark, "archive")
+    web_archive.write_archive(pages, archive)
+    return web_archive.look_up(spark, archive, pages) \
+        .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = _table(spark, folder, "embeddings")
+    return vector_search.top_k(vectors, vectors.where("vec_id % 50 = 0"), 5)
+
+
+def sampled_pieces(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """A sampled segmentation of every document and whether it decodes to the same text."""
+    sampler = subwords.SubwordSampler(vocabulary or _vocabulary("piece_bpe_32k.model"))
+    encoded = _table(spark, folder, "documents").select(
+        "doc_id", "text", subwords.sample_pieces(F.col("text"), F.col("doc_id"), sampler).alias("pieces"))
+    return encoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces",
+                          subwords.decode_pieces(F.col("pieces"), sampler).eqNullSafe(F.col("text")).alias("lossless"))
+
+
+def training_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None, key: int = 1) -> DataFrame:
+    """Write all documents as token shards in training order, then read the shards back in that order."""
+    shards = scratch_dir(spark, "training-order")
+    training_order.write_training_order(_table(spark, folder, "documents"),
+                                        tokenizer or _vocabulary("byte_bpe_50k.json"), shards, key)
+    return training_order.read_training_order(spark, shards) \
+        .select("slot", "shard", "position", F.crc32("ids").alias("ids_crc32"))

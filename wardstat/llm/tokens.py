@@ -45,6 +45,5 @@ class TokenEncoder:
         if self._encoding is None:
             self._encoding = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=self.ranks,
                                                special_tokens={})
-        ids = self._encoding.encode_ordinary(text) if text else []
-        ids.append(END_OF_DOCUMENT)
-        return np.array(ids, np.uint32)
+        ids = self._encoding.encode_to_numpy(text or "", disallowed_special=())
+        return np.append(ids.astype(np.uint32, copy=False), np.uint32(END_OF_DOCUMENT))
