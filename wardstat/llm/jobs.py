@@ -9,8 +9,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.llm import (languages, packing, quality_rules, subwords, toxicity, training_order, vector_search,
-                          web_archive)
+from wardstat.llm import (languages, near_duplicates, packing, passages, quality_rules, subwords, toxicity,
+                          training_order, vector_search, web_archive)
 from wardstat.llm.labelled import held_out
 from wardstat.session import scratch_dir
 from wardstat.sources.tables import table_path
@@ -86,3 +86,16 @@ def training_sequences(spark: SparkSession, folder: str, tokenizer: str | None =
                                         tokenizer or _vocabulary("byte_bpe_50k.json"), shards, key)
     return training_order.read_training_order(spark, shards) \
         .select("slot", "shard", "position", F.crc32("ids").alias("ids_crc32"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document when passages found earlier are removed."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]+", " "))
+    return passages.remove_repeated_passages(documents) \
+        .select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of every document whose three-word shingles are 90 % the same."""
+    return near_duplicates.group_near_duplicates(_table(spark, folder, "documents"), percent=90, width=3)
