@@ -20,7 +20,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def _vocabulary(name: str) -> str:
+def vocabulary(name: str) -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -53,7 +53,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Every document's tokens, packed into sequences of 1024."""
-    return packing.pack_documents(_table(spark, folder, "documents"), tokenizer or _vocabulary("byte_bpe_50k.json"))
+    return packing.pack_documents(_table(spark, folder, "documents"), tokenizer or vocabulary("byte_bpe_50k.json"))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +72,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampled_pieces(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """A sampled segmentation of every document and whether it decodes to the same text."""
-    sampler = subwords.SubwordSampler(vocabulary or _vocabulary("piece_bpe_32k.model"))
+    sampler = subwords.SubwordSampler(vocabulary or vocabulary("piece_bpe_32k.model"))
     encoded = _table(spark, folder, "documents").select(
         "doc_id", "text", subwords.sample_pieces(F.col("text"), F.col("doc_id"), sampler).alias("pieces"))
     return encoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces",
@@ -83,7 +83,7 @@ def training_sequences(spark: SparkSession, folder: str, tokenizer: str | None =
     """Write all documents as token shards in training order, then read the shards back in that order."""
     shards = scratch_dir(spark, "training-order")
     training_order.write_training_order(_table(spark, folder, "documents"),
-                                        tokenizer or _vocabulary("byte_bpe_50k.json"), shards, key)
+                                        tokenizer or vocabulary("byte_bpe_50k.json"), shards, key)
     return training_order.read_training_order(spark, shards) \
         .select("slot", "shard", "position", F.crc32("ids").alias("ids_crc32"))
 

@@ -102,9 +102,10 @@ def fill_up(sequences: list[list[tuple[int, int, int]]], length: int) -> list[li
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, length: int = 1024, block: int = 20_000,
-                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                   with_ids: bool = False, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per piece: the document, where the piece starts in it, its length
-    and CRC-32, the document's tokens, and its sequence and place there.
+    and CRC-32, the document's tokens, its sequence and place there, and with
+    ``with_ids`` also its ``ids`` (little-endian unsigned 32-bit integers).
 
     ``tokenizer`` is the path of a byte-level BPE vocabulary.  ``block`` bounds
     the documents that one task holds while it packs them; their ids stay in
@@ -125,17 +126,18 @@ def pack_documents(documents: DataFrame, tokenizer: str, length: int = 1024, blo
                 ids.append(encoder.encode(text))
                 held += len(ids[-1])
                 if len(ids) == block or held > block * length:
-                    yield (out := _pack_block(names, ids, length, next_sequence))
+                    yield (out := _pack_block(names, ids, length, next_sequence, with_ids))
                     next_sequence = int(out["sequence_id"].max()) + 1
                     names, ids, held = [], [], 0
         if ids:
-            yield _pack_block(names, ids, length, next_sequence)
+            yield _pack_block(names, ids, length, next_sequence, with_ids)
 
-    packed = rows.mapInPandas(pack, f"_id {id_type}, {PIECES}")
+    packed = rows.mapInPandas(pack, f"_id {id_type}, {PIECES}" + ", ids binary" * with_ids)
     return packed.withColumnRenamed("_id", id_column)
 
 
-def _pack_block(names: list, ids: list[np.ndarray], length: int, first_sequence: int) -> pd.DataFrame:
+def _pack_block(names: list, ids: list[np.ndarray], length: int, first_sequence: int,
+                with_ids: bool) -> pd.DataFrame:
     sequences = [[(d, start, length)] for d, x in enumerate(ids) for start in range(0, len(x) - length + 1, length)]
     rest = [(d, len(x) - len(x) % length, len(x) % length) for d, x in enumerate(ids) if len(x) % length]
     packed = [[rest[i] for i in s] for s in best_fit_decreasing([n for _, _, n in rest], length)]
@@ -143,8 +145,8 @@ def _pack_block(names: list, ids: list[np.ndarray], length: int, first_sequence:
     for sequence, pieces in enumerate(sequences + fill_up(packed, length), first_sequence):
         offset = 0
         for d, start, n in pieces:
-            out.append((names[d], start, n, zlib.crc32(ids[d][start:start + n].astype("<u4").tobytes()), len(ids[d]),
-                        sequence, offset))
+            data = ids[d][start:start + n].astype("<u4").tobytes()
+            out.append((names[d], start, n, zlib.crc32(data), len(ids[d]), sequence, offset) + (data,) * with_ids)
             offset += n
-    return pd.DataFrame(out, columns=["_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]) \
-        .astype({"_id": object})
+    columns = ["_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"] + ["ids"] * with_ids
+    return pd.DataFrame(out, columns=columns).astype({"_id": object})
