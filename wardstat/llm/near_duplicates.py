@@ -26,6 +26,7 @@ import math
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,6 +60,15 @@ def shingle_sets(texts: list[str | None], width: int) -> tuple[np.ndarray, np.nd
     return np.concatenate(sets or [np.empty(0, np.uint64)]), np.array([len(s) for s in sets], np.int64)
 
 
+def _parts(texts: pa.ChunkedArray, size: int):
+    """The texts in lists of about ``size`` bytes, to keep what is computed at once small."""
+    bounds = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy()) // size
+    cuts = [0, *(np.flatnonzero(np.diff(bounds)) + 1).tolist(), len(bounds)]
+    for start, end in zip(cuts, cuts[1:]):
+        if end > start:
+            yield texts.slice(start, end - start).to_pylist()
+
+
 class SizeBands:
     """Bands of set sizes such that partners lie in the same or the next band,
     with the parts and merged parts of each."""
@@ -139,8 +149,8 @@ def group_near_duplicates(documents: DataFrame, percent: int = 80, width: int =
 
     def digest(batches):
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
+            for start in range(0, batch.num_rows, 200):
+                part = batch.slice(start, 200)
                 sets, sizes = shingle_sets(part["text"].to_pylist(), width)
                 sums = [np.diff(np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(sets ^ np.uint64(salt)))))
                                 [np.concatenate(([0], np.cumsum(sizes)))]).view(np.int64) for salt in (3, 5)]
@@ -160,10 +170,20 @@ def group_near_duplicates(documents: DataFrame, percent: int = 80, width: int =
         """Distinct index entries of a chunk's nodes, and how they belong to them."""
         chosen = set(others["id"].to_pylist()) - {None}
         table = table.filter(pa.array([i in chosen for i in table["id"].to_pylist()], pa.bool_()))
-        sets, lengths = shingle_sets(table["text"].to_pylist(), width)
-        entries, owner = bands.signatures(sets, lengths)
-        keys, number = np.unique(entries, return_inverse=True)
-        return table["id"], sets, lengths, keys, number, owner
+        sets, lengths, entries, owner, first = [], [], [], [], 0
+        for texts in _parts(table["text"], 1 << 20):
+            shingles, sizes = shingle_sets(texts, width)
+            signed, who = bands.signatures(shingles, sizes)
+            sets.append(shingles)
+            lengths.append(sizes)
+            entries.append(signed)
+            owner.append((who + first).astype(np.int32))
+            first += len(sizes)
+        if not first:
+            sets, lengths, entries = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+            owner = [np.empty(0, np.int32)]
+        keys, number = np.unique(np.concatenate(entries), return_inverse=True)
+        return table["id"], np.concatenate(sets), np.concatenate(lengths), keys, number, np.concatenate(owner)
 
     def send(table: pa.Table, others: pa.Table) -> pa.Table:
         _, _, _, keys, number, owner = indexed(table, others)
@@ -175,7 +195,7 @@ def group_near_duplicates(documents: DataFrame, percent: int = 80, width: int =
 
     def candidates(table: pa.Table, others: pa.Table) -> pa.Table:
         ids, sets, lengths, keys, number, owner = indexed(table, others)
-        answers = others.filter(pa.compute.is_valid(others["bucket"]))
+        answers = others.filter(pc.is_valid(others["bucket"]))
         shared = read_answers(answers, keys, buckets)[number]
         order = np.argsort(owner[shared], kind="stable")
         entries, owner = keys[number[shared]][order].view(np.int64), owner[shared][order]

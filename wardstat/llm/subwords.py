@@ -8,7 +8,7 @@ rank in the vocabulary, to the power ``sharpness``.  Random numbers depend on
 the seed, the row's key and the place in the text only, so any run, in any
 partitioning, draws the same segmentation for the same row.
 
-No piece spans a word start, so lattices are built once per distinct word of a
+No piece spans a word start or a line end, so lattices are built once per distinct word of a
 batch and sampled for all of its occurrences together.  Characters without a
 piece are written as bytes, as is a literal word-start mark, which keeps
 decoding exact.  A null text gives null, an empty text no pieces.
@@ -26,7 +26,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MARK = "▁"  # stands for a space in the vocabulary
-WORD = re.compile(" *[^ ]*")
+WORD = re.compile(" *[^ \n]+|\n| +")
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -54,6 +54,8 @@ class SubwordSampler:
         self.byte_ids = {int(model.id_to_piece(i)[3:5], 16): i for i in range(self.size) if model.is_byte(i)}
         self.rare = -sharpness * math.log(self.size)  # of each byte of a character without a piece
         self.longest = max(map(len, self.pieces))
+        if any("\n" in p or " " in p.lstrip(" ") for p in self.pieces):
+            raise ValueError("the vocabulary has pieces that span words")
 
     def _lattice(self, word: str) -> list[list[tuple[float, int, int]]]:
         """For each end position: (share up to here, start, piece), shares rising to 1.  A
@@ -87,7 +89,7 @@ class SubwordSampler:
     def encode(self, texts: list[str | None], keys: np.ndarray) -> list[np.ndarray | None]:
         """The sampled piece ids of each text; ``keys`` are 64-bit integers, one per row."""
         numbers: dict[str, int] = {}
-        words = [[numbers.setdefault(w, len(numbers)) for w in WORD.findall(" " + t)[:-1]] if t else [] for t in texts]
+        words = [[numbers.setdefault(w, len(numbers)) for w in WORD.findall(" " + t)] if t else [] for t in texts]
         counts = [len(w) for w in words]
         word = np.fromiter((n for w in words for n in w), np.int64, sum(counts))
         # one node per end position of each distinct word, and the edges into it
