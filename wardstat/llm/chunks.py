@@ -102,7 +102,8 @@ def hash_windows(words: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.
     return out, starts
 
 
-def in_chunks(documents: DataFrame, id_column: str, text_column: str, chunk_bytes: int = 8 << 20) -> tuple[DataFrame, int]:
+def in_chunks(documents: DataFrame, id_column: str, text_column: str,
+              chunk_bytes: int = 8 << 20) -> tuple[DataFrame, int]:
     """The documents with their ``_chunk``, numbered in the order of their ids
     (null first), and the number of chunks."""
     size, rows = documents.agg(F.sum(F.octet_length(text_column)), F.count("*")).first()

@@ -3,16 +3,16 @@
 Two documents link when the Jaccard similarity of their shingle sets reaches a
 threshold.  Candidates come from partitions of the shingle universe: documents
 of a similar set size can differ in at most H shingles, so when shingles are
-hashed into H + 1 parts, two that link agree in one part at least.  Each size
-band has its own H.  Two parts may be merged and indexed with their one-deletion
-neighbourhoods instead (merged parts of a linked pair differ in at most one
-shingle, or another part agrees); each band gets as many merged parts as make
-index entries plus expected chance matches cheapest.  All candidates are then
-verified on the whole sets.
+hashed into more than H parts, two that link agree in some of them.  Each size
+band has its own H and a quarter more parts than needed, so a document can leave
+out its lightest parts, which would match by chance or by one shared passage.
+Two parts may be merged and indexed with their one-deletion neighbourhoods
+instead; each band gets as many merged parts as make index entries plus expected
+chance matches cheapest.  All candidates are then verified on the whole sets.
 
-Documents with equal sets are one node.  In every part, nodes are compared with
-its smallest member first; whatever is not yet connected after that is compared
-pair by pair, so no link is lost and groups of copies are not expanded.
+Documents with equal sets are one node.  Nodes are compared with the smallest
+members of their parts first; whatever is not yet connected after that is
+compared pair by pair, so no link is lost and groups of copies are not expanded.
 
 A null or empty text has no shingles and links with nothing.  Rows that repeat
 an id are one document, linked by any of its texts; rows without an id are
@@ -34,7 +34,7 @@ from wardstat.llm.chunks import KEYS, answer_keys, hash_windows, hash_words, in_
 from wardstat.llm.components import connected_components
 from wardstat.session import checkpoint_root
 
-REPEATED = 2
+REPEATED, BINS = 2, 256
 
 
 def shingle_sets(texts: list[str | None], width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -79,24 +79,27 @@ class SizeBands:
             edges.append(100 * edges[-1] // percent + 1)
         self.edges = np.array(edges + [100 * edges[-1] // percent + 1])
         most = self.edges[1:] - 1
-        self.parts = most * (100 - percent) // percent + 1
+        differences = most * (100 - percent) // percent
+        self.parts = differences + 1 + (differences + 3) // 4
+        self.agreeing = self.parts - differences
         per_band = np.bincount(self.of(np.array(list(documents) or [1])), list(documents.values()) or [0],
                                len(self.parts))
-        self.merged = np.array([self._allocate(int(s), int(p), n)
-                                for s, p, n in zip(self.edges, self.parts, per_band)])
+        self.merged = np.array([self._allocate(int(s), int(p), int(a), n)
+                                for s, p, a, n in zip(self.edges, self.parts, self.agreeing, per_band)])
 
     def of(self, sizes: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.edges, sizes, side="right") - 1
 
     @staticmethod
-    def _allocate(size: int, parts: int, documents: float) -> int:
-        """How many pairs of parts to merge: index entries against chance matches of (nearly) empty parts."""
+    def _allocate(size: int, parts: int, agreeing: int, documents: float) -> int:
+        """How many pairs of parts to merge: index entries against chance matches of empty parts."""
         mean = size / parts
 
         def cost(pairs: int) -> float:
-            entries = documents * (parts - pairs + 2 * mean * pairs)
-            chance = (parts - 2 * pairs) * math.exp(-2 * mean) + pairs * (math.exp(-2 * mean) * (1 + 2 * mean)) ** 2
-            return entries + documents ** 2 / 2 * chance
+            empty = max(0.0, (parts - 2 * pairs) * math.exp(-mean) - agreeing + 1)  # those that cannot be left out
+            few = math.exp(-2 * mean) * (1 + 2 * mean)
+            return documents * (parts - pairs + 2 * mean * pairs) \
+                + documents ** 2 / 2 * (empty * math.exp(-mean) + pairs * few ** 2)
 
         return min({0, parts // 4, parts // 2}, key=cost)
 
@@ -119,6 +122,11 @@ class SizeBands:
             holder = np.repeat(np.arange(len(sizes)), parts)
             place = np.arange(len(sums)) - first[holder]
             real = place < (single + self.merged[band])[holder]
+            weight = np.bincount(first[owner[used]] + part, minlength=len(sums))
+            for most in range(5):  # leave out light parts while an agreeing one must remain
+                light = (place < single[holder]) & (weight <= most)
+                few = np.bincount(holder[light], minlength=len(sizes)) < self.agreeing[band]
+                real &= ~(light & few[holder])
             tag = lambda who, where: mix((band[who].astype(np.uint64) << np.uint64(32)) + where.astype(np.uint64))
             out.append((mix(sums[real] + tag(holder[real], place[real])), holder[real]))
             near = part >= alone
@@ -201,16 +209,21 @@ def group_near_duplicates(documents: DataFrame, percent: int = 80, width: int =
         entries, owner = keys[number[shared]][order].view(np.int64), owner[shared][order]
         bounds, ends = np.searchsorted(owner, np.arange(len(ids) + 1)), np.cumsum(lengths)
         some = np.flatnonzero(np.diff(bounds))
+        own = [sets[ends[i] - lengths[i]:ends[i]] for i in some]
+        bins = [np.bincount(x.astype(np.uint8), minlength=BINS) for x in own]
         return pa.table({
             "id": ids.take(pa.array(some)), "n": pa.array(lengths[some]),
             "entries": pa.array([entries[bounds[i]:bounds[i + 1]] for i in some], pa.list_(pa.int64())),
-            "shingles": pa.array([sets[ends[i] - lengths[i]:ends[i]].tobytes() for i in some], pa.binary())})
+            "sketch": pa.array([np.minimum(x, 255).astype(np.uint8).tobytes() for x in bins], pa.binary()),
+            "parity": pa.array([np.packbits(x & 1).view(np.int64) for x in bins], pa.list_(pa.int64())),
+            "shingles": pa.array([x.tobytes() for x in own], pa.binary())})
 
     chunks = rows.groupBy("_chunk")
     answers = answer_keys(chunks.cogroup(nodes.groupBy("chunk")).applyInArrow(send, KEYS), "<u4", _is_shared)
     told = nodes.unionByName(answers, allowMissingColumns=True)
     found = chunks.cogroup(told.groupBy("chunk")) \
-        .applyInArrow(candidates, f"id {id_type}, n long, entries array<long>, shingles binary").checkpoint()
+        .applyInArrow(candidates, f"id {id_type}, n long, entries array<long>, sketch binary, parity array<long>, "
+                                  "shingles binary").checkpoint()
 
     links = _links(found, percent)
     linked = connected_components(links)
@@ -223,26 +236,53 @@ def group_near_duplicates(documents: DataFrame, percent: int = 80, width: int =
 
 
 def _links(found: DataFrame, percent: int) -> DataFrame:
-    """Verified links between candidates that connect all that any links connect."""
+    """Verified links between candidates that connect all that any links connect.
+
+    First every node meets the smallest node that it shares most entries with,
+    then the smallest node of each of its entries, then every other node of its
+    entries; each time only pairs that are not connected yet are looked at.
+    """
     entries = found.select("id", "n", F.explode("entries").alias("entry"))
     leaders = entries.groupBy("entry").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last")
-    stars = entries.join(leaders, "entry").where("a < id").select("a", F.col("id").alias("b")).distinct()
-    links = _verified(stars, found, percent).checkpoint()
+    stars = entries.join(leaders, "entry").where("a < id").groupBy("a", F.col("id").alias("b")) \
+        .agg(F.count("*").alias("shared")).checkpoint()
+    nearest = stars.groupBy("b").agg(F.max(F.struct("shared", "a")).alias("best")).select("best.a", "b")
+    links = _verified(nearest, found, percent).checkpoint()
+
+    groups = connected_components(links)
+    of = lambda c: groups.select(F.col("id").alias(c), F.col("component").alias(f"in_{c}"))
+    apart = stars.join(of("a"), "a", "left").join(of("b"), "b", "left") \
+        .where("in_a IS NULL OR in_b IS NULL OR in_a <> in_b").select("a", "b").join(nearest, ["a", "b"], "left_anti")
+    links = links.unionByName(_verified(apart, found, percent)).checkpoint()
+
     named = entries.join(connected_components(links), "id", "left") \
         .select("entry", "id", "n", F.coalesce("component", "id").alias("component"))
     mixed = named.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .where("low < high").select("entry")
-    apart = named.join(mixed, "entry")
-    other = apart.select("entry", *(F.col(c).alias(f"{c}_2") for c in ("id", "n", "component")))
-    rest = apart.join(other, "entry").where(
-        (F.col("component") < F.col("component_2")) & (100 * F.least("n", "n_2") >= percent * F.greatest("n", "n_2"))) \
+    left = named.join(mixed, "entry").join(found.select("id", "parity"), "id")
+    right = left.select("entry", *(F.col(c).alias(f"{c}_2") for c in ("id", "n", "component", "parity")))
+    # bins whose counts differ in parity hold a shingle that only one of the sets has
+    bits = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("parity_2")[i])) for i in range(BINS // 64))
+    rest = left.join(right, "entry").where(
+        (F.col("component") < F.col("component_2")) & (100 * F.least("n", "n_2") >= percent * F.greatest("n", "n_2"))
+        & ((100 + percent) * bits <= (100 - percent) * (F.col("n") + F.col("n_2")))) \
         .select(F.least("id", "id_2").alias("a"), F.greatest("id", "id_2").alias("b")).distinct() \
         .join(stars, ["a", "b"], "left_anti")
     return links.unionByName(_verified(rest, found, percent)).checkpoint()
 
 
 def _verified(pairs: DataFrame, found: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets are similar enough."""
+    """The pairs whose sets are similar enough.
+
+    Pairs first meet with sketches of the sets, counts of their shingles in 256
+    bins.  Two sketches differ by no more than the sets do, so this drops no
+    link, and whole sets move for the few pairs that remain.
+    """
+    @F.pandas_udf("boolean")
+    def may_link(left: pd.Series, right: pd.Series, sizes: pd.Series) -> pd.Series:
+        a, b = (np.frombuffer(b"".join(x), np.uint8).reshape(-1, BINS).astype(np.int16) for x in (left, right))
+        return pd.Series((100 + percent) * np.abs(a - b).sum(axis=1) <= (100 - percent) * sizes.to_numpy())
+
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
         def one(a: bytes, b: bytes) -> bool:
@@ -251,7 +291,11 @@ def _verified(pairs: DataFrame, found: DataFrame, percent: int) -> DataFrame:
             return 100 * both >= percent * (len(a) + len(b) - both)
         return pd.Series([one(a, b) for a, b in zip(left, right)], dtype=bool)
 
-    side = lambda c: found.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("shingles").alias(f"set_{c}"))
-    sized = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    return pairs.join(side("b"), "b").join(side("a"), "a").where(sized) \
-        .where(similar("set_a", "set_b")).select("a", "b")
+    def beside(rows: DataFrame, column: str) -> DataFrame:
+        side = lambda c: found.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"),
+                                      F.col(column).alias(f"{column}_{c}"))
+        return rows.join(side("b"), "b").join(side("a"), "a")
+
+    close = beside(pairs, "sketch").where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) \
+        .where(may_link("sketch_a", "sketch_b", F.col("n_a") + F.col("n_b"))).select("a", "b")
+    return beside(close, "shingles").where(similar("shingles_a", "shingles_b")).select("a", "b")
