@@ -7,6 +7,8 @@ itself lives in the plan and operator modules.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstat import DEFAULT_AS_OF
@@ -242,7 +244,7 @@ def export_extracts(spark: SparkSession, folder: str, directory: str | None = No
     from wardstat.sources.schemas import OPERATIONAL_TABLES
     from wardstat.sources.sinks import export_extracts as export
     directory = directory or scratch_dir(spark, "extracts")
-    return export({n: _t(spark, folder, n) for n in OPERATIONAL_TABLES}, directory)
+    return export({n: partial(_t, spark, folder, n) for n in OPERATIONAL_TABLES}, directory)
 
 
 def dashboard_export(spark: SparkSession, folder: str, directory: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ def clean_label(text: Column) -> Column:
     """A one-word category label with case and surrounding spaces folded:
     ' emergency ' and 'EMERGENCY' both read 'Emergency'."""
     t = F.lower(F.trim(text))
-    return F.concat(F.upper(F.substring(t, 1, 1)), F.substring(t, 2, 1 << 20))
+    return F.concat(F.upper(F.substring(t, 1, 1)), F.substr(t, F.lit(2)))
 
 
 def admission_type_profile(admissions: DataFrame) -> DataFrame:

@@ -203,7 +203,8 @@ def nightly_refresh(spark: SparkSession, source, target: str, extracts_dir: str,
     quarantine = quality.split_admissions(
         raw["admissions"], raw["patients"], raw["hospitals"], raw["departments"],
         raw["medical_conditions"], f"{target}/admissions_clean.parquet", f"{target}/admissions_quarantine.parquet")
-    admissions = load_admissions(raw["admissions"], raw["patients"], target)
+    clean = load_table(spark, target, "admissions_clean", ADMISSIONS)
+    admissions = load_admissions(clean, raw["patients"], target)
     if charge_inputs is not None:
         load_billing(charge_inputs, target)
     else:

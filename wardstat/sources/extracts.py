@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from wardstat.sources.schemas import SCHEMAS
 from wardstat.sources.sinks import overwrite_table
 from wardstat.sources.tables import load_table
 
+logger = logging.getLogger(__name__)
+
 IMPORT_STATUS = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("row_count", T.LongType()),
@@ -33,6 +36,7 @@ def import_extracts(spark: SparkSession, paths: Mapping[str, str], target) -> Da
             overwrite_table(read_csv_extract(spark, path, SCHEMAS[name]), target, name)
             status.append((name.lower(), True))
         except Exception:
+            logger.exception("loading extract %s failed", name)
             status.append((name.lower(), False))
     parts = []
     for name, ok in status:

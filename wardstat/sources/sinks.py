@@ -8,9 +8,11 @@ target in one database transaction.
 
 from __future__ import annotations
 
+import logging
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +21,8 @@ from wardstat.sources.csv import write_csv_extract
 from wardstat.sources.schemas import SCHEMAS
 from wardstat.sources.tables import JdbcSource, load_table, table_path
 
+logger = logging.getLogger(__name__)
+
 STATUS_SCHEMA = T.StructType([
     T.StructField("extract_name", T.StringType()),
     T.StructField("row_count", T.LongType()),
@@ -164,35 +168,38 @@ def seed_if_empty(existing: DataFrame, seed: DataFrame, loaded_at) -> DataFrame:
 
 def seed_table_if_empty(spark: SparkSession, target, name: str, seed: DataFrame, loaded_at) -> bool:
     """Append the seed rows to table ``name`` only when it holds no rows.
-    Returns True when seeded."""
+    Returns True when seeded.  A table that exists but cannot be read is an
+    error, never an empty table."""
     try:
-        existing = load_table(spark, target, name)
-        empty = existing.isEmpty()
-    except Exception:
-        existing, empty = empty_frame(spark, name), True
-    if not empty:
-        return False
+        if not load_table(spark, target, name).isEmpty():
+            return False
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
     rows = seed_if_empty(empty_frame(spark, name), seed, loaded_at)
     append_table(rows, target, name, rows.columns)
     return True
 
 
-def export_extracts(frames: Mapping[str, DataFrame], directory: str,
+def export_extracts(frames: Mapping[str, DataFrame | Callable[[], DataFrame]], directory: str,
                     single_file: Iterable[str] = ()) -> DataFrame:
     """Write each frame as a headed CSV extract ``<directory>/<name>``.
 
-    A failing extract is reported with ok = false and does not stop the
-    others; reruns replace the extracts.  Names in ``single_file`` are
+    A frame may be given as a function that builds it.  An extract that fails,
+    or whose frame cannot be built, is logged with the reason and reported
+    with ok = false, and does not stop the others; reruns replace the extracts.  Names in ``single_file`` are
     gathered into one part file.  Returns one status row per extract.
     """
-    spark = next(iter(frames.values())).sparkSession
+    spark = SparkSession.active()
     single = set(single_file)
     status = []
     for name, df in frames.items():
         try:
+            df = df() if callable(df) else df
             rows = write_csv_extract(df, f"{directory.rstrip('/')}/{name}", single_file=name in single)
             status.append((name.lower(), rows, True))
         except Exception:
+            logger.exception("extract %s failed", name)
             status.append((name.lower(), 0, False))
     return spark.createDataFrame(status, STATUS_SCHEMA)
 
