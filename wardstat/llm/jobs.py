@@ -70,9 +70,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return vector_search.top_k(vectors, vectors.where("vec_id % 50 = 0"), 5)
 
 
-def sampled_pieces(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+def sampled_pieces(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """A sampled segmentation of every document and whether it decodes to the same text."""
-    sampler = subwords.SubwordSampler(vocabulary or vocabulary("piece_bpe_32k.model"))
+    sampler = subwords.SubwordSampler(model or vocabulary("piece_bpe_32k.model"))
     encoded = _table(spark, folder, "documents").select(
         "doc_id", "text", subwords.sample_pieces(F.col("text"), F.col("doc_id"), sampler).alias("pieces"))
     return encoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces",
