@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from wardstat.session import checkpoint_root
 
+LINKS_PER_TASK = 1 << 20  # links are two numbers each, so tables of them need far fewer tasks than texts
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component`` (the smallest id reachable) of every linked id.
@@ -17,18 +19,33 @@ def connected_components(links: DataFrame) -> DataFrame:
     gathered in one place: only minima are aggregated and joined back.
     """
     checkpoint_root(links.sparkSession)
-    edges = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-    before = None
-    while True:
+    edges = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")) \
+        .distinct().checkpoint()
+    before, now = None, _fingerprint(edges)
+    while now != before and now[0]:
+        tasks = now[0] // LINKS_PER_TASK + 1
+        edges = edges.coalesce(tasks)
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        upper = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select(F.col("u").alias("v"), F.least("u", "m").alias("m"))
+        upper = edges.join(least, "v").select("u", F.col("m").alias("v")).coalesce(tasks)
         least = upper.groupBy("u").agg(F.min("v").alias("m"))
         edges = upper.join(least, "u").select("v", "m").unionByName(least.select(F.col("u").alias("v"), "m")) \
-            .where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct().checkpoint()
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v") % (1 << 40))).first()
-        if now == before:
-            break
-        before = now
+            .where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v")) \
+            .coalesce(tasks).distinct().coalesce(tasks).checkpoint()
+        before, now = now, _fingerprint(edges)
     smallest = edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
     return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(smallest)
+
+
+def extend_components(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The components when ``links`` are added to what connected them so far."""
+    links = links.select("a", "b").checkpoint()
+    if links.isEmpty():
+        return components
+    return connected_components(components.select(F.col("id").alias("a"), F.col("component").alias("b"))
+                                .unionByName(links))
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Equal for equal sets of links."""
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v") % (1 << 40))).first())

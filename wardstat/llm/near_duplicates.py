@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstat.llm.chunks import KEYS, answer_keys, hash_windows, hash_words, in_chunks, mix, read_answers, send_keys
-from wardstat.llm.components import connected_components
+from wardstat.llm.components import LINKS_PER_TASK, connected_components, extend_components
 from wardstat.session import checkpoint_root
 
 REPEATED, BINS = 2, 256
@@ -225,8 +225,7 @@ def group_near_duplicates(documents: DataFrame, percent: int = 80, width: int =
         .applyInArrow(candidates, f"id {id_type}, n long, entries array<long>, sketch binary, parity array<long>, "
                                   "shingles binary").checkpoint()
 
-    links = _links(found, percent)
-    linked = connected_components(links)
+    linked = _groups(found, percent)
     members = known.join(classes.select(*same, F.col("first.id").alias("class_id")), same, "left")
     joined = members.join(linked.select(F.col("id").alias("class_id"), "component"), "class_id", "left")
     return joined.groupBy("id").agg(
@@ -235,8 +234,8 @@ def group_near_duplicates(documents: DataFrame, percent: int = 80, width: int =
         .withColumnRenamed("id", id_column)
 
 
-def _links(found: DataFrame, percent: int) -> DataFrame:
-    """Verified links between candidates that connect all that any links connect.
+def _groups(found: DataFrame, percent: int) -> DataFrame:
+    """The connected components of all verified links between candidates.
 
     First every node meets the smallest node that it shares most entries with,
     then the smallest node of each of its entries, then every other node of its
@@ -246,16 +245,15 @@ def _links(found: DataFrame, percent: int) -> DataFrame:
     leaders = entries.groupBy("entry").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last")
     stars = entries.join(leaders, "entry").where("a < id").groupBy("a", F.col("id").alias("b")) \
         .agg(F.count("*").alias("shared")).checkpoint()
+    stars = stars.coalesce(stars.count() // LINKS_PER_TASK + 1)
     nearest = stars.groupBy("b").agg(F.max(F.struct("shared", "a")).alias("best")).select("best.a", "b")
-    links = _verified(nearest, found, percent).checkpoint()
-
-    groups = connected_components(links)
+    groups = connected_components(_verified(nearest, found, percent))
     of = lambda c: groups.select(F.col("id").alias(c), F.col("component").alias(f"in_{c}"))
     apart = stars.join(of("a"), "a", "left").join(of("b"), "b", "left") \
         .where("in_a IS NULL OR in_b IS NULL OR in_a <> in_b").select("a", "b").join(nearest, ["a", "b"], "left_anti")
-    links = links.unionByName(_verified(apart, found, percent)).checkpoint()
+    groups = extend_components(groups, _verified(apart, found, percent))
 
-    named = entries.join(connected_components(links), "id", "left") \
+    named = entries.join(groups, "id", "left") \
         .select("entry", "id", "n", F.coalesce("component", "id").alias("component"))
     mixed = named.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .where("low < high").select("entry")
@@ -268,7 +266,7 @@ def _links(found: DataFrame, percent: int) -> DataFrame:
         & ((100 + percent) * bits <= (100 - percent) * (F.col("n") + F.col("n_2")))) \
         .select(F.least("id", "id_2").alias("a"), F.greatest("id", "id_2").alias("b")).distinct() \
         .join(stars, ["a", "b"], "left_anti")
-    return links.unionByName(_verified(rest, found, percent)).checkpoint()
+    return extend_components(groups, _verified(rest, found, percent))
 
 
 def _verified(pairs: DataFrame, found: DataFrame, percent: int) -> DataFrame:
