@@ -18,6 +18,17 @@ def test_missing_table_fails_only_its_own_extract(spark, sf0001, tmp_path):
     assert got == {"hospitals": True, "billing": False, "departments": True}
 
 
+def test_dashboard_and_view_exports_survive_a_missing_table(spark, sf0001, tmp_path):
+    for name in os.listdir(sf0001):
+        if name != "billing.parquet":
+            os.symlink(os.path.join(sf0001, name), tmp_path / name)
+    dashboard = {r.extract_name: r.ok for r in jobs.dashboard_export(spark, str(tmp_path), str(tmp_path / "a")).collect()}
+    assert {n for n, ok in dashboard.items() if not ok} == {"billing", "hospital_kpis", "monthly_revenue"}
+    shown = {r.extract_name: r.ok for r in jobs.export_view_extracts(spark, str(tmp_path), str(tmp_path / "b")).collect()}
+    assert {n for n, ok in shown.items() if ok} == {
+        "patient_journey", "los_analysis", "daily_admission_trends", "seasonal_patterns", "capacity_metrics"}
+
+
 def test_unreadable_table_is_never_seeded(spark, sf0001, tmp_path):
     seed = load_table(spark, sf0001, "medical_conditions")
     table = tmp_path / "medical_conditions.parquet"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardstat import DEFAULT_AS_OF
 from wardstat.plans import exports, quality, relabelled, views
-from wardstat.sources.tables import load_table
+from wardstat.sources.tables import StoredTables, load_table
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -251,7 +251,7 @@ def dashboard_export(spark: SparkSession, folder: str, directory: str | None = N
     from wardstat.plans.refresh import BASE_EXTRACTS, dashboard_export as export
     from wardstat.session import scratch_dir
     directory = directory or scratch_dir(spark, "dashboard")
-    return export({n: _t(spark, folder, n) for n in BASE_EXTRACTS}, directory)
+    return export(StoredTables(spark, folder, BASE_EXTRACTS), directory)
 
 
 def export_view_extracts(spark: SparkSession, folder: str, directory: str | None = None,
@@ -260,7 +260,7 @@ def export_view_extracts(spark: SparkSession, folder: str, directory: str | None
     from wardstat.session import scratch_dir
     from wardstat.sources.schemas import OPERATIONAL_TABLES
     directory = directory or scratch_dir(spark, "view-extracts")
-    return export({n: _t(spark, folder, n) for n in OPERATIONAL_TABLES}, directory, as_of)
+    return export(StoredTables(spark, folder, OPERATIONAL_TABLES), directory, as_of)
 
 
 def admissions_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

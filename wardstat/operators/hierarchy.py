@@ -73,9 +73,7 @@ def resolve_roots(state: DataFrame, max_distance: int | None = None) -> DataFram
             current = _jump(current).checkpoint(eager=True)
         return current.filter(F.col("ptr_root") & (F.col("dist") <= max_distance)).drop("ptr_root")
     unresolved = current.filter(~F.col("ptr_root")).count()
-    for _ in range(64):
-        if unresolved == 0:
-            break
+    while unresolved:
         current = _jump(current).checkpoint(eager=True)
         remaining = current.filter(~F.col("ptr_root")).count()
         if remaining == unresolved:
@@ -92,10 +90,13 @@ def chain_walk(stays: DataFrame, parent_col: str, max_depth: int | None) -> Data
     Returns (admission_id, root_id, depth) with depth 1 for roots.
     """
     ids = stays.select(F.col("admission_id").alias("pid"), F.col(parent_col).isNull().alias("pid_root"))
-    nodes = stays.select(F.col("admission_id").alias("id"), F.col(parent_col).alias("parent")) \
-        .join(ids, F.col("parent") == F.col("pid"), "left") \
+    links = stays.select(F.col("admission_id").alias("id"), F.col(parent_col).alias("parent"))
+    # most stays are roots: they skip the join, where their NULL would be one hot key
+    nodes = links.filter("parent IS NOT NULL").join(ids, F.col("parent") == F.col("pid"), "left") \
         .select("id", "parent", F.col("pid").isNotNull().alias("parent_known"),
-                F.coalesce(F.col("pid_root"), F.lit(False)).alias("parent_is_root"))
+                F.coalesce(F.col("pid_root"), F.lit(False)).alias("parent_is_root")) \
+        .unionByName(links.filter("parent IS NULL").select(
+            "id", "parent", F.lit(False).alias("parent_known"), F.lit(False).alias("parent_is_root")))
     max_distance = None if max_depth is None else max_depth - 1
     resolved = resolve_roots(initial_state(nodes), max_distance)
     return resolved.select(

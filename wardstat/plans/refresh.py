@@ -3,7 +3,8 @@ the views, write the dashboard extracts and summarise a load."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,14 +85,14 @@ def load_billing(charge_inputs: DataFrame, target, icu_basis: str = "flag") -> D
 BASE_EXTRACTS = ["hospitals", "departments", "medical_conditions", "patients", "admissions", "billing"]
 
 
-def dashboard_frames(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The six base tables and the three all-history aggregates."""
-    frames = {name: tables[name] for name in BASE_EXTRACTS}
-    frames["hospital_kpis"] = exports.export_hospital_kpis(tables["hospitals"], tables["admissions"],
-                                                           tables["billing"])
-    frames["readmission_by_diagnosis"] = exports.export_readmission_by_diagnosis(
+def dashboard_frames(tables: Mapping[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
+    """Functions that build the six base tables and the three all-history aggregates."""
+    frames = {name: partial(tables.__getitem__, name) for name in BASE_EXTRACTS}
+    frames["hospital_kpis"] = lambda: exports.export_hospital_kpis(
+        tables["hospitals"], tables["admissions"], tables["billing"])
+    frames["readmission_by_diagnosis"] = lambda: exports.export_readmission_by_diagnosis(
         tables["admissions"], tables["medical_conditions"])
-    frames["monthly_revenue"] = exports.export_monthly_revenue(tables["admissions"], tables["billing"])
+    frames["monthly_revenue"] = lambda: exports.export_monthly_revenue(tables["admissions"], tables["billing"])
     return frames
 
 
@@ -112,28 +113,28 @@ VIEW_NAMES = ["hospital_kpis", "department_performance", "readmission_by_diagnos
               "capacity_metrics"]
 
 
-def view_frames(tables: Mapping[str, DataFrame], as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """The thirteen analytic views for one reporting date."""
+def view_frames(tables: Mapping[str, DataFrame], as_of=DEFAULT_AS_OF) -> dict[str, Callable[[], DataFrame]]:
+    """Functions that build the thirteen analytic views for one reporting date."""
     t = tables
     return {
-        "hospital_kpis": views.hospital_kpis(t["hospitals"], t["admissions"], t["billing"], as_of),
-        "department_performance": views.department_performance(
+        "hospital_kpis": lambda: views.hospital_kpis(t["hospitals"], t["admissions"], t["billing"], as_of),
+        "department_performance": lambda: views.department_performance(
             t["departments"], t["hospitals"], t["admissions"], t["billing"], as_of),
-        "readmission_by_diagnosis": views.readmission_by_diagnosis(
+        "readmission_by_diagnosis": lambda: views.readmission_by_diagnosis(
             t["admissions"], t["medical_conditions"], t["billing"], as_of),
-        "patient_journey": views.patient_journey(t["admissions"], t["medical_conditions"]),
-        "readmission_risk_factors": views.readmission_risk_factors(
+        "patient_journey": lambda: views.patient_journey(t["admissions"], t["medical_conditions"]),
+        "readmission_risk_factors": lambda: views.readmission_risk_factors(
             t["admissions"], t["medical_conditions"], t["billing"], t["patient_procedures"]),
-        "monthly_revenue": views.monthly_revenue(t["admissions"], t["departments"], t["hospitals"],
+        "monthly_revenue": lambda: views.monthly_revenue(t["admissions"], t["departments"], t["hospitals"],
                                                  t["billing"], as_of),
-        "payment_metrics": views.payment_metrics(t["billing"], t["admissions"], t["hospitals"], as_of),
-        "los_analysis": views.los_analysis(t["admissions"], t["medical_conditions"], as_of),
-        "icu_metrics": views.icu_metrics(t["admissions"], t["hospitals"], t["departments"], t["billing"], as_of),
-        "daily_admission_trends": views.daily_admission_trends(t["admissions"], as_of),
-        "seasonal_patterns": views.seasonal_patterns(t["admissions"], t["medical_conditions"], as_of),
-        "high_risk_patients": views.high_risk_patients(t["patients"], t["admissions"],
+        "payment_metrics": lambda: views.payment_metrics(t["billing"], t["admissions"], t["hospitals"], as_of),
+        "los_analysis": lambda: views.los_analysis(t["admissions"], t["medical_conditions"], as_of),
+        "icu_metrics": lambda: views.icu_metrics(t["admissions"], t["hospitals"], t["departments"], t["billing"], as_of),
+        "daily_admission_trends": lambda: views.daily_admission_trends(t["admissions"], as_of),
+        "seasonal_patterns": lambda: views.seasonal_patterns(t["admissions"], t["medical_conditions"], as_of),
+        "high_risk_patients": lambda: views.high_risk_patients(t["patients"], t["admissions"],
                                                        t["patient_medical_history"], t["billing"], as_of),
-        "capacity_metrics": views.capacity_metrics(t["hospitals"], t["departments"], t["admissions"], as_of),
+        "capacity_metrics": lambda: views.capacity_metrics(t["hospitals"], t["departments"], t["admissions"], as_of),
     }
 
 
@@ -145,8 +146,8 @@ def export_view_extracts(tables: Mapping[str, DataFrame], directory: str, as_of=
 def register_views(spark: SparkSession, tables: Mapping[str, DataFrame], as_of=DEFAULT_AS_OF) -> DataFrame:
     """Publish the views as temporary views ``v_<name>`` (replacing existing
     ones) and return each view's row count."""
-    for name, df in view_frames(tables, as_of).items():
-        df.createOrReplaceTempView(f"v_{name}")
+    for name, build in view_frames(tables, as_of).items():
+        build().createOrReplaceTempView(f"v_{name}")
     counts = table_row_counts({f"v_{name}": spark.table(f"v_{name}") for name in VIEW_NAMES})
     return counts.withColumnRenamed("table_name", "view_name")
 

@@ -3,7 +3,7 @@ declared schema."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,6 +82,25 @@ def load_tables(spark: SparkSession, source, names: Iterable[str]) -> dict[str,
     return {name: load_table(spark, source, name) for name in names}
 
 
+class StoredTables(Mapping):
+    """Tables by name from one source, each opened when it is asked for, so
+    that a missing table fails only the work that needs it."""
+
+    def __init__(self, spark: SparkSession, source, names: Iterable[str]):
+        self.spark, self.source, self.names = spark, source, list(names)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self.names:
+            raise KeyError(name)
+        return load_table(self.spark, self.source, name)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.names)
+
+    def __len__(self) -> int:
+        return len(self.names)
+
+
 def run_query(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame] | None = None,
               source: JdbcSource | None = None) -> DataFrame:
     """Ad hoc SQL as a distributed frame.
