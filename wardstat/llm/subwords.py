@@ -198,7 +198,8 @@ def sample_pieces(text: Column, key: Column, sampler: SubwordSampler, block_char
             out += sampler.encode(rows, seeds)
         return pd.Series(out, dtype=object)
 
-    return sample(text, F.xxhash64(key))
+    # sampling is reproducible, but Spark would repeat it for every later use of a deterministic column
+    return sample.asNondeterministic()(text, F.xxhash64(key))
 
 
 def decode_pieces(ids: Column, sampler: SubwordSampler) -> Column:
