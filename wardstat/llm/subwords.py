@@ -189,7 +189,7 @@ class SubwordSampler:
             .decode("utf-8", "surrogatepass")[1:]
 
 
-def sample_pieces(text: Column, key: Column, sampler: SubwordSampler, block_chars: int = 4_000_000) -> Column:
+def sample_pieces(text: Column, key: Column, sampler: SubwordSampler, block_chars: int = 1_500_000) -> Column:
     """A column of sampled piece ids (array of int) per text; ``key`` seeds each row."""
     @F.pandas_udf("array<int>")
     def sample(texts: pd.Series, keys: pd.Series) -> pd.Series:
