@@ -198,3 +198,14 @@ def test_languages_and_toxicity_on_unseen_texts(spark, nothing):
     assert all((r.score >= 0.3) == (r.doc_id % 4 < 2) for r in scored)
     none = toxicity.fit_toxicity(nothing, labels)
     assert {r.score for r in toxicity.score_toxicity(odd, none).collect()} == {0.0}
+
+
+def test_toxicity_tells_long_words_apart(spark):
+    """Invented words stand for an insult and for a harmless word that differs from it only at its end."""
+    rng = random.Random(9)
+    text = lambda word: " ".join(rng.choices(["balo", "miba", "lomi", "baba", "milo", "loba"], k=20) + [word])
+    rows = [(i, text(word), int(word == "grumblefoo")) for i, word in enumerate(["grumblefoo", "grumblebar"] * 60)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(df.select("doc_id", "text"), df.where("doc_id < 100").select("doc_id", "toxic"))
+    scored = toxicity.score_toxicity(df.where("doc_id >= 100"), model).collect()
+    assert all((r.score >= 0.3) == (r.toxic == 1) for r in scored)

@@ -1,14 +1,14 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are compared by the cosine of their TF-IDF vectors over the stems (first
-letters of a word) that tell toxic training texts from others.  Neighbours come
+Texts are compared by the cosine of their TF-IDF vectors over the words
+that tell toxic training texts from others.  Neighbours come
 exactly from an inverted index in blocks: each block of examples keeps the
 largest weight of every term, which bounds the similarity of all its examples,
 and blocks are read in falling order of that bound until none can hold a nearer
 example.  The score is the share of toxic labels among the nearest examples,
 weighted by similarity, and comes with the nearest examples as evidence.
 
-A text without any such stem (a null or empty text too) gets the share of toxic
+A text without any such word (a null or empty text too) gets the share of toxic
 labels among the examples without one.  Examples with the same vector are kept
 as one entry with its label counts, so copies cost nothing and ties are whole.
 """
@@ -27,13 +27,12 @@ from pyspark.sql import functions as F
 from wardstat.llm.labelled import in_sample
 from wardstat.session import checkpoint_root
 
-STEM = 5
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
-def stems(text: str | None) -> Counter:
-    """How often each stem occurs in the text."""
-    return Counter(word[:STEM] for word in LETTERS.findall((text or "").lower()))
+def words(text: str | None) -> Counter:
+    """How often each word occurs in the text."""
+    return Counter(LETTERS.findall((text or "").lower()))
 
 
 class BlockMaxIndex:
@@ -89,7 +88,7 @@ class ToxicityModel:
     neighbours: int = 15
 
     def vector(self, found: Counter) -> dict[int, float]:
-        """The unit TF-IDF vector of counted stems, without those the model does not know."""
+        """The unit TF-IDF vector of counted words, without those the model does not know."""
         weights = {self.idf[s][0]: (1 + np.log(n)) * self.idf[s][1] for s, n in found.items() if s in self.idf}
         norm = sum(w * w for w in weights.values()) ** 0.5
         return {t: float(w / norm) for t, w in sorted(weights.items())}
@@ -104,12 +103,12 @@ class ToxicityModel:
         return float((toxic + self.base_rate) / (votes + 1)), [self.documents[i] for _, i in near[:3]]
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_stems: int = 4_000,
+def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_words: int = 4_000,
                  least_share: float = 0.02, least_purity: float = 0.7, id_column: str = "doc_id",
                  text_column: str = "text", label_column: str = "toxic") -> ToxicityModel:
-    """Learn from about ``max_examples`` labelled documents and at most ``max_stems`` stems.
+    """Learn from about ``max_examples`` labelled documents and at most ``max_words`` words.
 
-    A stem is used if it occurs in ``least_share`` of the toxic examples (three
+    A word is used if it occurs in ``least_share`` of the toxic examples (three
     at least) and ``least_purity`` of the examples that hold it are toxic.
 
     Labels without a document, and documents without a label, teach nothing; a
@@ -121,30 +120,30 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 20
         .groupBy(F.col(id_column).alias("id")).agg(F.max(label_column).cast("int").alias("toxic"))
     chosen = judged.where(in_sample("id", max_examples, judged.count()))
 
-    @F.pandas_udf("array<struct<stem string, n int>>")
-    def count_stems(texts: pd.Series) -> pd.Series:
-        return pd.Series([list(stems(t).items()) for t in texts])
+    @F.pandas_udf("array<struct<word string, n int>>")
+    def count_words(texts: pd.Series) -> pd.Series:
+        return pd.Series([list(words(t).items()) for t in texts])
 
     # the sample is bounded by max_examples, so it can go to every task
     examples = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")) \
-        .join(F.broadcast(chosen), "id").select("id", "toxic", count_stems("text").alias("stems")).checkpoint()
+        .join(F.broadcast(chosen), "id").select("id", "toxic", count_words("text").alias("words")).checkpoint()
     total, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not total:
         return ToxicityModel({}, 0.0, 0.0)
-    per_stem = examples.select("toxic", F.explode("stems.stem").alias("stem")).groupBy("stem") \
+    per_word = examples.select("toxic", F.explode("words.word").alias("word")).groupBy("word") \
         .agg(F.count("*").alias("n"), F.sum("toxic").alias("t"))
-    # a telling stem is found in enough of the toxic texts and hardly in others
-    telling = per_stem.where((F.col("t") >= max(3.0, least_share * toxic))
+    # a telling word is found in enough of the toxic texts and hardly in others
+    telling = per_word.where((F.col("t") >= max(3.0, least_share * toxic))
                              & ((F.col("t") + toxic / total) / (F.col("n") + 1) >= least_purity)) \
-        .orderBy(F.desc("t"), "stem").limit(max_stems)
-    idf = {r.stem: (i, float(np.log((1 + total) / (1 + r.n)) + 1)) for i, r in enumerate(telling.collect())}
+        .orderBy(F.desc("t"), "word").limit(max_words)
+    idf = {r.word: (i, float(np.log((1 + total) / (1 + r.n)) + 1)) for i, r in enumerate(telling.collect())}
     model = ToxicityModel(idf, toxic / total, toxic / total)
 
     @F.pandas_udf("array<struct<term int, weight double>>")
     def vectorise(found: pd.Series) -> pd.Series:
-        return pd.Series([list(model.vector(Counter({x["stem"]: x["n"] for x in row})).items()) for row in found])
+        return pd.Series([list(model.vector(Counter({x["word"]: x["n"] for x in row})).items()) for row in found])
 
-    entries = examples.select("id", "toxic", vectorise("stems").alias("vector")).groupBy("vector") \
+    entries = examples.select("id", "toxic", vectorise("words").alias("vector")).groupBy("vector") \
         .agg(F.count("*").alias("n"), F.sum("toxic").alias("t"), F.min("id").alias("id")).orderBy("id").collect()
     plain = [r for r in entries if not r.vector]
     entries = [r for r in entries if r.vector]
@@ -158,13 +157,13 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 20
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
     """All columns of the documents plus ``score`` (0 to 1) and ``evidence``, the
     ids of the nearest examples, replacing columns of those names."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)  # bounded by the sample and stem limits
+    shared = documents.sparkSession.sparkContext.broadcast(model)  # bounded by the sample and word limits
 
     @F.pandas_udf("score double, evidence array<string>")
     def score(texts: pd.Series) -> pd.DataFrame:
         known, seen, out = shared.value, {}, []
         for text in texts:
-            vector = known.vector(stems(text))
+            vector = known.vector(words(text))
             key = tuple(vector.items())
             if key not in seen:
                 value, near = known.score(vector)
