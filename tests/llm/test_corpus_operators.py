@@ -209,3 +209,27 @@ def test_toxicity_tells_long_words_apart(spark):
     model = toxicity.fit_toxicity(df.select("doc_id", "text"), df.where("doc_id < 100").select("doc_id", "toxic"))
     scored = toxicity.score_toxicity(df.where("doc_id >= 100"), model).collect()
     assert all((r.score >= 0.3) == (r.toxic == 1) for r in scored)
+
+
+def test_toxicity_learns_words_of_few_toxic_texts(spark):
+    """Invented words stand for insults; one of them is found in three of 200 toxic texts."""
+    rng = random.Random(9)
+    text = lambda word: " ".join(rng.choices(["balo", "miba", "lomi", "baba", "milo", "loba"], k=20) + [word])
+    kinds = ["grumblefoo", "calm"] * 197 + ["zankwort"] * 3 + ["calm"] * 3
+    known = [(i, text(word), int(word != "calm")) for i, word in enumerate(kinds)]
+    asked = [(1000 + i, text(word), None) for i, word in enumerate(["zankwort", "calm"] * 5)]
+    df = spark.createDataFrame(known + asked, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(df.select("doc_id", "text"), df.select("doc_id", "toxic"))
+    scored = toxicity.score_toxicity(df.where("doc_id >= 1000"), model).collect()
+    assert all((r.score >= 0.3) == (r.doc_id % 2 == 0) for r in scored)
+
+
+def test_toxicity_neighbours_match_brute_force():
+    rng = np.random.default_rng(3)
+    full = rng.random((60, 200)).astype(np.float32) * (rng.random((60, 200)) < np.linspace(0.01, 0.5, 200))
+    full[:, 0] += 0.1
+    full /= np.linalg.norm(full, axis=1, keepdims=True)
+    vectors = [(np.flatnonzero(v).astype(np.int32), v[v > 0]) for v in full]
+    index = toxicity.CosineIndex(vectors[:40], 200)
+    assert 0 < len(index.dense) < 200
+    assert np.allclose(index.cosines(vectors[40:]), full[40:] @ full[:40].T, atol=1e-6)

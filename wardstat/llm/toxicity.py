@@ -1,16 +1,16 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are compared by the cosine of their TF-IDF vectors over the words
-that tell toxic training texts from others.  Neighbours come
-exactly from an inverted index in blocks: each block of examples keeps the
-largest weight of every term, which bounds the similarity of all its examples,
-and blocks are read in falling order of that bound until none can hold a nearer
-example.  The score is the share of toxic labels among the nearest examples,
-weighted by similarity, and comes with the nearest examples as evidence.
-
-A text without any such word (a null or empty text too) gets the share of toxic
-labels among the examples without one.  Examples with the same vector are kept
-as one entry with its label counts, so copies cost nothing and ties are whole.
+Texts are compared by the exact cosine of their TF-IDF vectors over all words
+that an example holds.  The weight of a word also grows with how much the share
+of toxic texts among its examples differs from the overall share, so texts are
+near when they share telling words, while common words and rare neutral ones
+count little; no word is left out.  The score is the share of toxic labels among
+the nearest examples, weighted by similarity, and comes with the nearest examples
+as evidence.
+
+A text without words (a null or empty text too) gets the share of toxic labels
+among the examples without words.  Examples with the same vector are kept as one
+entry with its label counts, so copies cost nothing and ties are whole.
 """
 
 from __future__ import annotations
@@ -29,87 +29,120 @@ from wardstat.session import checkpoint_root
 
 LETTERS = re.compile(r"[^\W\d_]+")
 
+Vector = tuple[np.ndarray, np.ndarray]  # term numbers in rising order, and their weights
+
 
 def words(text: str | None) -> Counter:
     """How often each word occurs in the text."""
     return Counter(LETTERS.findall((text or "").lower()))
 
 
-class BlockMaxIndex:
-    """Exact nearest vectors by cosine, over unit vectors given as {term: weight}."""
-
-    def __init__(self, vectors: list[dict[int, float]], n_terms: int, block: int = 64):
-        # alike vectors in one block make its bounds tight
-        self.order = sorted(range(len(vectors)), key=lambda i: sorted(vectors[i].items(), key=lambda x: -x[1]))
-        self.block, n_blocks = block, -(-len(vectors) // block)
-        self.largest = np.zeros((n_terms, n_blocks), np.float32)
-        self.postings: dict[tuple[int, int], tuple[list[int], list[float]]] = {}
-        for place, i in enumerate(self.order):
-            b = place // block
-            for term, weight in vectors[i].items():
-                self.largest[term, b] = max(self.largest[term, b], weight)
-                rows, weights = self.postings.setdefault((term, b), ([], []))
-                rows.append(place % block)
-                weights.append(weight)
-
-    def nearest(self, vector: dict[int, float], counts: np.ndarray, k: int) -> list[tuple[float, int]]:
-        """The nearest entries whose ``counts`` add up to ``k`` or more, with all ties, nearest first."""
-        terms = list(vector)
-        bounds = np.array([vector[t] for t in terms]) @ self.largest[terms]
-        found: list[tuple[float, int]] = []
-        least = 0.0
-        for b in np.argsort(-bounds):
-            if bounds[b] <= 0 or bounds[b] < least - 1e-5:
-                break
-            scores = np.zeros(self.block)
-            for t in terms:
-                if posting := self.postings.get((t, b)):
-                    scores[posting[0]] += vector[t] * np.array(posting[1])
-            found += [(round(float(scores[r]), 6), self.order[b * self.block + r]) for r in np.flatnonzero(scores)]
-            found.sort(key=lambda x: (-x[0], x[1]))
-            held = np.cumsum([counts[i] for _, i in found])
-            if held[-1] >= k:
-                least = found[int(np.searchsorted(held, k))][0]
-                found = [x for x in found if x[0] >= least]
-        return found
+def word_weights(held: np.ndarray, toxic: np.ndarray, n_examples: int, base_rate: float) -> np.ndarray:
+    """The weight of each word, from how many examples and how many toxic ones hold it."""
+    idf = np.log((1 + n_examples) / (1 + held)) + 1
+    if not 0 < base_rate < 1:
+        return idf
+    share = (toxic + 2 * base_rate) / (held + 2)  # two more examples at the overall share steady rare words
+    divergence = share * np.log(share / base_rate)
+    clean = share < 1
+    divergence[clean] += (1 - share[clean]) * np.log((1 - share[clean]) / (1 - base_rate))
+    return idf * (0.05 + divergence)
+
+
+class CosineIndex:
+    """Exact cosines of unit vectors with all examples.
+
+    Terms that more than a tenth of the examples hold are rows of a dense matrix;
+    each other term has a list of the examples that hold it.
+    """
+
+    BATCH = 32
+
+    def __init__(self, vectors: list[Vector], n_terms: int):
+        self.size = len(vectors)
+        terms = np.concatenate([t for t, _ in vectors])
+        order = np.argsort(terms, kind="stable")
+        self.rows = np.repeat(np.arange(self.size, dtype=np.int32), [len(t) for t, _ in vectors])[order]
+        self.weights = np.concatenate([w for _, w in vectors])[order]
+        self.starts = np.concatenate([[0], np.cumsum(np.bincount(terms, minlength=n_terms))])
+        common = np.flatnonzero(np.diff(self.starts) > self.size / 10)
+        self.place = np.full(n_terms, -1, np.int32)
+        self.place[common] = np.arange(len(common))
+        self.dense = np.zeros((len(common), self.size), np.float32)
+        for row, term in enumerate(common):
+            held = slice(self.starts[term], self.starts[term + 1])
+            self.dense[row, self.rows[held]] = self.weights[held]
+
+    def cosines(self, vectors: list[Vector]) -> np.ndarray:
+        """One row per vector, for ``BATCH`` vectors at most."""
+        # always the same shape, so that sums do not depend on how many vectors come together
+        common = np.zeros((self.BATCH, len(self.dense)), np.float32)
+        for row, (terms, weights) in enumerate(vectors):
+            place = self.place[terms]
+            common[row, place[place >= 0]] = weights[place >= 0]
+        out = common @ self.dense
+        for row, (terms, weights) in enumerate(vectors):
+            rare = self.place[terms] < 0
+            starts, ends = self.starts[terms[rare]], self.starts[terms[rare] + 1]
+            lengths = ends - starts
+            at = np.arange(lengths.sum()) + np.repeat(ends - np.cumsum(lengths), lengths)
+            out[row] += np.bincount(self.rows[at], np.repeat(weights[rare], lengths) * self.weights[at], self.size)
+        return out[:len(vectors)]
 
 
 @dataclass
 class ToxicityModel:
     """Labelled examples by distinct vector.  ``documents`` names one example of each."""
 
-    idf: dict[str, tuple[int, float]]
+    vocabulary: dict[str, int]
+    weights: np.ndarray
     base_rate: float
     plain_rate: float
     toxic: np.ndarray = field(default_factory=lambda: np.zeros(0))
     counts: np.ndarray = field(default_factory=lambda: np.zeros(0))
     documents: list = field(default_factory=list)
-    index: BlockMaxIndex | None = None
+    index: CosineIndex | None = None
     neighbours: int = 15
 
-    def vector(self, found: Counter) -> dict[int, float]:
-        """The unit TF-IDF vector of counted words, without those the model does not know."""
-        weights = {self.idf[s][0]: (1 + np.log(n)) * self.idf[s][1] for s, n in found.items() if s in self.idf}
-        norm = sum(w * w for w in weights.values()) ** 0.5
-        return {t: float(w / norm) for t, w in sorted(weights.items())}
-
-    def score(self, vector: dict[int, float]) -> tuple[float, list]:
-        """The score of a vector and the ids of up to three of its nearest examples."""
-        if not vector or self.index is None:
-            return self.plain_rate, []
-        near = self.index.nearest(vector, self.counts, self.neighbours)
-        votes = sum(s * self.counts[i] for s, i in near)
-        toxic = sum(s * self.toxic[i] for s, i in near)
-        return float((toxic + self.base_rate) / (votes + 1)), [self.documents[i] for _, i in near[:3]]
-
-
-def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_words: int = 4_000,
-                 least_share: float = 0.02, least_purity: float = 0.7, id_column: str = "doc_id",
+    def vector(self, found: Counter) -> Vector:
+        """The unit vector of counted words, without those that no example holds."""
+        terms = np.array([self.vocabulary.get(word, -1) for word in found], np.int32)
+        order = np.argsort(terms)[np.count_nonzero(terms < 0):]
+        terms = terms[order]
+        weights = (1 + np.log(np.fromiter(found.values(), float, len(found))[order])) * self.weights[terms]
+        return terms, (weights / max(np.sqrt(weights @ weights), 1e-300)).astype(np.float32)
+
+    def nearest(self, cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest entries whose counts add up to ``neighbours`` or more, with all
+        ties, nearest first, and their cosines; entries that share no word are not near."""
+        k = min(self.neighbours, len(cosines))
+        near = np.flatnonzero((cosines >= np.partition(cosines, -k)[-k] - 1e-5) & (cosines > 0))
+        values = np.round(cosines[near].astype(float), 6)
+        order = np.lexsort((near, -values))
+        near, values = near[order], values[order]
+        held = np.cumsum(self.counts[near])
+        if len(held) and held[-1] >= self.neighbours:
+            inside = values >= values[np.searchsorted(held, self.neighbours)]
+            near, values = near[inside], values[inside]
+        return near, values
+
+    def score(self, texts: list[str | None]) -> list[tuple[float, list]]:
+        """The score of each text and the ids of up to three of its nearest examples."""
+        found = [words(text) for text in texts]
+        out: list[tuple[float, list]] = [(self.base_rate if f else self.plain_rate, []) for f in found]
+        asked = [i for i, f in enumerate(found) if f] if self.index else []
+        for start in range(0, len(asked), CosineIndex.BATCH):
+            batch = asked[start:start + CosineIndex.BATCH]
+            for i, cosines in zip(batch, self.index.cosines([self.vector(found[i]) for i in batch])):
+                near, values = self.nearest(cosines)
+                score = (values @ self.toxic[near] + self.base_rate) / (values @ self.counts[near] + 1)
+                out[i] = float(score), [self.documents[e] for e in near[:3]]
+        return out
+
+
+def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, id_column: str = "doc_id",
                  text_column: str = "text", label_column: str = "toxic") -> ToxicityModel:
-    """Learn from about ``max_examples`` labelled documents and at most ``max_words`` words.
-
-    A word is used if it occurs in ``least_share`` of the toxic examples (three
-    at least) and ``least_purity`` of the examples that hold it are toxic.
+    """Learn from about ``max_examples`` labelled documents.
 
     Labels without a document, and documents without a label, teach nothing; a
     document labelled more than once counts as toxic if any label says so.
@@ -120,56 +153,53 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 20
         .groupBy(F.col(id_column).alias("id")).agg(F.max(label_column).cast("int").alias("toxic"))
     chosen = judged.where(in_sample("id", max_examples, judged.count()))
 
-    @F.pandas_udf("array<struct<word string, n int>>")
-    def count_words(texts: pd.Series) -> pd.Series:
-        return pd.Series([list(words(t).items()) for t in texts])
+    @F.pandas_udf("array<string>")
+    def distinct_words(texts: pd.Series) -> pd.Series:
+        return pd.Series([list(words(t)) for t in texts])
 
     # the sample is bounded by max_examples, so it can go to every task
     examples = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")) \
-        .join(F.broadcast(chosen), "id").select("id", "toxic", count_words("text").alias("words")).checkpoint()
+        .join(F.broadcast(chosen), "id").select("id", "toxic", "text").checkpoint()
     total, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not total:
-        return ToxicityModel({}, 0.0, 0.0)
-    per_word = examples.select("toxic", F.explode("words.word").alias("word")).groupBy("word") \
-        .agg(F.count("*").alias("n"), F.sum("toxic").alias("t"))
-    # a telling word is found in enough of the toxic texts and hardly in others
-    telling = per_word.where((F.col("t") >= max(3.0, least_share * toxic))
-                             & ((F.col("t") + toxic / total) / (F.col("n") + 1) >= least_purity)) \
-        .orderBy(F.desc("t"), "word").limit(max_words)
-    idf = {r.word: (i, float(np.log((1 + total) / (1 + r.n)) + 1)) for i, r in enumerate(telling.collect())}
-    model = ToxicityModel(idf, toxic / total, toxic / total)
-
-    @F.pandas_udf("array<struct<term int, weight double>>")
-    def vectorise(found: pd.Series) -> pd.Series:
-        return pd.Series([list(model.vector(Counter({x["word"]: x["n"] for x in row})).items()) for row in found])
-
-    entries = examples.select("id", "toxic", vectorise("words").alias("vector")).groupBy("vector") \
+        return ToxicityModel({}, np.zeros(0), 0.0, 0.0)
+    per_word = examples.select("toxic", F.explode(distinct_words("text")).alias("word")).groupBy("word") \
+        .agg(F.count("*").alias("n"), F.sum("toxic").alias("t")).toArrow().sort_by("word")
+    weights = word_weights(per_word["n"].to_numpy(), per_word["t"].to_numpy(), total, toxic / total)
+    model = ToxicityModel({word: i for i, word in enumerate(per_word["word"].to_pylist())}, weights,
+                          toxic / total, toxic / total)
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.pandas_udf("terms binary, weights binary")
+    def vectorise(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([[part.tobytes() for part in shared.value.vector(words(t))] for t in texts],
+                            columns=["terms", "weights"])
+
+    entries = examples.select("id", "toxic", vectorise("text").alias("vector")).groupBy("vector") \
         .agg(F.count("*").alias("n"), F.sum("toxic").alias("t"), F.min("id").alias("id")).orderBy("id").collect()
-    plain = [r for r in entries if not r.vector]
-    entries = [r for r in entries if r.vector]
+    shared.unpersist()
+    plain = [r for r in entries if not r.vector.terms]
+    entries = [r for r in entries if r.vector.terms]
     model.plain_rate = float(plain[0].t / plain[0].n) if plain else model.base_rate
     model.toxic, model.counts = np.array([r.t for r in entries]), np.array([r.n for r in entries])
     model.documents = [r.id for r in entries]
-    model.index = BlockMaxIndex([{x.term: x.weight for x in r.vector} for r in entries], len(idf)) if entries else None
+    if entries:
+        model.index = CosineIndex([(np.frombuffer(r.vector.terms, np.int32), np.frombuffer(r.vector.weights, np.float32))
+                                   for r in entries], len(weights))
     return model
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
     """All columns of the documents plus ``score`` (0 to 1) and ``evidence``, the
     ids of the nearest examples, replacing columns of those names."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)  # bounded by the sample and word limits
+    shared = documents.sparkSession.sparkContext.broadcast(model)  # bounded by the sample
 
     @F.pandas_udf("score double, evidence array<string>")
     def score(texts: pd.Series) -> pd.DataFrame:
-        known, seen, out = shared.value, {}, []
-        for text in texts:
-            vector = known.vector(words(text))
-            key = tuple(vector.items())
-            if key not in seen:
-                value, near = known.score(vector)
-                seen[key] = value, [str(d) for d in near]
-            out.append(seen[key])
-        return pd.DataFrame(out, columns=["score", "evidence"])
+        distinct = list(dict.fromkeys(texts))
+        scored = {text: (value, [str(d) for d in near])
+                  for text, (value, near) in zip(distinct, shared.value.score(distinct))}
+        return pd.DataFrame([scored[text] for text in texts], columns=["score", "evidence"])
 
     marked = documents.withColumn("_toxicity", score.asNondeterministic()(F.col(text_column)))
     return marked.withColumns({"score": F.col("_toxicity.score"), "evidence": F.col("_toxicity.evidence")}) \
