@@ -27,11 +27,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that are nearly the same, keep the one with the smallest id; keep those without an id."""
-    groups = near_duplicates.group_near_duplicates(docs)
-    firsts = groups.where("doc_id = component_id").select("doc_id")
-    kept = docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    """Of documents that are nearly the same, keep the one with the smallest id, or any if none has an id.
+
+    Ids may repeat or be missing, so each row gets a key of its own, stored to be the same at every reading.
+    """
+    stored = scratch_dir(spark, "keyed")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(stored)
+    keyed = spark.read.parquet(stored)
+    groups = near_duplicates.group_near_duplicates(keyed, id_column="_row").select("_row", "component_id")
+    firsts = groups.join(keyed.select("_row", "doc_id"), "_row").groupBy("component_id") \
+        .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")).select("first._row")
+    return keyed.join(firsts, "_row", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

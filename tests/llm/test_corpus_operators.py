@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wardstat.llm import (languages, near_duplicates, packing, passages, quality_rules, subwords, toxicity,
                           training_order, vector_search, web_archive)
 from wardstat.session import scratch_dir
@@ -84,6 +85,15 @@ def test_chain_of_near_duplicates_is_one_group(spark):
     assert {r.doc_id: r.component_id for r in got} == {i: g for i, (_, g) in brute_groups(chain, 3, 90).items()}
 
 
+def test_pipeline_drops_only_copies_where_ids_repeat_or_are_missing(spark):
+    one, two, three, four = (" ".join(words(seed, 50)) for seed in (11, 12, 13, 14))
+    rows = [(1, one), (1, two), (10, three), (9, three), (None, four), (None, four), (None, one), (2, None), (2, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    want = [(1, one), (1, two), (9, three), (None, four), (2, None), (2, "")]
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, want))
+
+
 def test_repeated_passages_match_brute_force(spark, documents, nothing, rows):
     seen, want = set(), {}
     for i, text, *_ in rows:
