@@ -137,6 +137,15 @@ def test_encoder_matches_the_vocabulary_file():
     assert packing.TokenEncoder(BPE).encode(text)[:-1].tolist() == Tokenizer.from_file(BPE).encode(text).ids
 
 
+def test_encoder_knows_added_tokens():
+    from tokenizers import Tokenizer
+
+    text = "one text  <|endoftext|> \n another<|endoftext|><|endoftext|>."
+    want = Tokenizer.from_file(BPE).encode(text, add_special_tokens=False).ids
+    assert want.count(50256) == 3
+    assert packing.TokenEncoder(BPE).encode(text)[:-1].tolist() == want
+
+
 def test_training_order_is_a_permutation_and_resumes(spark, documents, nothing):
     for size in (1, 2, 5, 1000):
         assert sorted(training_order.permute(np.arange(size), size, 3).tolist()) == list(range(size))

@@ -25,25 +25,25 @@ class TokenEncoder:
     """Encodes texts with the vocabulary of a ``tokenizers`` JSON file.
 
     The file is read once, where the job is set up, so executors need no access
-    to it.  Strings of special tokens are ordinary text.
+    to it.  The strings of its added tokens get the ids of those tokens.
     """
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
         letters = _byte_letters()
-        special = {token["content"] for token in content.get("added_tokens", [])}
+        self.added = {token["content"]: token["id"] for token in content.get("added_tokens", [])}
         self.ranks = {bytes(letters[c] for c in piece): i for piece, i in content["model"]["vocab"].items()
-                      if piece not in special}
+                      if piece not in self.added}
         self._encoding = None
 
     def __getstate__(self):
-        return {"ranks": self.ranks, "_encoding": None}
+        return {"ranks": self.ranks, "added": self.added, "_encoding": None}
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a text and the end-of-document id; of that alone for a null or empty text."""
         if self._encoding is None:
             self._encoding = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=self.ranks,
-                                               special_tokens={})
-        ids = self._encoding.encode_to_numpy(text or "", disallowed_special=())
+                                               special_tokens=self.added)
+        ids = self._encoding.encode_to_numpy(text or "", allowed_special="all")
         return np.append(ids.astype(np.uint32, copy=False), np.uint32(END_OF_DOCUMENT))
