@@ -9,9 +9,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.llm import (languages, near_duplicates, packing, passages, quality_rules, subwords, toxicity,
-                          training_order, vector_search, web_archive)
+from wardstat.llm import (fingerprints, languages, near_duplicates, packing, passages, quality_rules, subwords,
+                          toxicity, training_order, vector_search, web_archive, whitening)
 from wardstat.llm.labelled import held_out
+from wardstat.llm.vectors import whole_vectors
 from wardstat.session import scratch_dir
 from wardstat.sources.tables import table_path
 
@@ -99,3 +100,18 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of every document whose three-word shingles are 90 % the same."""
     return near_duplicates.group_near_duplicates(_table(spark, folder, "documents"), percent=90, width=3)
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document and the group of those within three bits."""
+    return fingerprints.group_by_fingerprint(_table(spark, folder, "documents"), radius=3, width=3)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the first 32 principal components, each scaled to variance 1.
+
+    ``deviation`` is null where it exceeds 64 bits.
+    """
+    vectors = whole_vectors(_table(spark, folder, "embeddings"), scale=64, offset=1_000_000)
+    return whitening.whiten(vectors, 32).withColumnRenamed("id", "vec_id") \
+        .withColumn("deviation", F.expr("try_cast(deviation AS long)"))
