@@ -14,9 +14,9 @@ half the radius are linked by construction, so a bucket ties all its members to
 one of these and no pairs are formed.  A bucket holds no more fingerprints than
 there are variants, however many documents are copies of each other.
 
-Most fingerprints have no partner.  To emit few variants for them, a first round
-does the same with each half of the bits, one of which differs in at most half
-the radius, and only fingerprints that meet others there go on.
+Most fingerprints have no partner and need no variants.  Cut into ``radius`` + 4
+segments, two linked ones agree in four segments at least, so only fingerprints
+that share four with another one emit their variants.
 
 Null and empty texts, and those without words, have the fingerprint zero and are
 linked like any other.  Every row is a document of its own, also where ids
@@ -37,6 +37,7 @@ from wardstat.llm.components import connected_components
 from wardstat.session import checkpoint_root
 
 BITS, SEED, SHINGLES_AT_ONCE = 64, 42, 1 << 16
+PRINTS_PER_TASK = 4096  # each emits hundreds of variants
 
 
 def simhash(text: str | None, width: int = 3) -> int:
@@ -68,27 +69,30 @@ def fingerprints(text: Column, width: int = 3) -> Column:
     return of(text)
 
 
-def _flips(bits: range, sizes: range) -> list[int]:
-    """Masks that flip any choice of ``bits``, of each of the given sizes, as signed 64-bit numbers."""
-    masks = [sum(1 << b for b in chosen) for size in sizes for chosen in combinations(bits, size)]
+def _signed(masks: list[int]) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _variants(prints: DataFrame, value: Column, masks: list[int]) -> DataFrame:
-    return prints.select("print", value.alias("value"), F.explode(F.lit(masks)).alias("mask")) \
-        .select("print", F.col("value").bitwiseXOR(F.col("mask")).alias("variant"))
+def _flips(bits: range, sizes: range) -> list[int]:
+    """Masks that flip any choice of ``bits``, of each of the given sizes."""
+    return _signed([sum(1 << b for b in chosen) for size in sizes for chosen in combinations(bits, size)])
+
+
+def _variants(prints: DataFrame, masks: list[int]) -> DataFrame:
+    return prints.select("print", F.explode(F.lit(masks)).alias("mask")) \
+        .select("print", F.col("print").bitwiseXOR(F.col("mask")).alias("variant"))
 
 
 def _with_company(prints: DataFrame, radius: int) -> DataFrame:
-    """The fingerprints that may have a partner, judged by each half of their bits."""
-    half = BITS // 2
-    masks = _flips(range(half), range((radius // 2 + 1) // 2 + 1))
-    high = _variants(prints, F.shiftrightunsigned("print", half), masks)
-    low = _variants(prints, F.col("print").bitwiseAND((1 << half) - 1), masks)
-    emitted = high.unionByName(low.withColumn("variant", -1 - F.col("variant")))
-    shared = emitted.groupBy("variant").agg(F.min("print").alias("low"), F.max("print").alias("high")) \
-        .where("low < high").select("variant")
-    return emitted.join(shared, "variant", "left_semi").select("print").distinct()
+    """The fingerprints that agree with another one in four segments."""
+    edges = [BITS * i // (radius + 4) for i in range(radius + 5)]
+    segments = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
+    masks = _signed([sum(chosen) for chosen in combinations(segments, 4)])
+    emitted = prints.select("print", F.explode(F.lit(masks)).alias("mask")) \
+        .select("print", F.xxhash64("mask", F.col("print").bitwiseAND(F.col("mask"))).alias("shared"))
+    shared = emitted.groupBy("shared").agg(F.min("print").alias("low"), F.max("print").alias("high")) \
+        .where("low < high").select("shared")
+    return emitted.join(shared, "shared", "left_semi").select("print").distinct()
 
 
 def fingerprint_links(prints: DataFrame, radius: int = 3) -> DataFrame:
@@ -98,12 +102,13 @@ def fingerprint_links(prints: DataFrame, radius: int = 3) -> DataFrame:
     most ``radius`` bits; of the links within a bucket only a star is returned.
     """
     prints = _with_company(prints, radius).checkpoint()
-    emitted = _variants(prints, F.col("print"), _flips(range(BITS), range(radius // 2 + 1))) \
+    prints = prints.repartition(prints.count() // PRINTS_PER_TASK + 1, "print")
+    emitted = _variants(prints, _flips(range(BITS), range(radius // 2 + 1))) \
         .withColumn("near", F.col("print"))
     if radius % 2:
         half, step = BITS // 2, range(radius // 2 + 1, radius // 2 + 2)
         far = _flips(range(half), step) + _flips(range(half, BITS), step)
-        emitted = emitted.unionByName(_variants(prints.where(F.bit_count("print") % 2 == 1), F.col("print"), far),
+        emitted = emitted.unionByName(_variants(prints.where(F.bit_count("print") % 2 == 1), far),
                                       allowMissingColumns=True)
     buckets = emitted.groupBy("variant").agg(F.min("near").alias("a"), F.count("*").alias("members")) \
         .where("a IS NOT NULL AND members > 1").select("variant", "a")
