@@ -112,7 +112,9 @@ def fingerprint_links(prints: DataFrame, radius: int = 3) -> DataFrame:
                                       allowMissingColumns=True)
     buckets = emitted.groupBy("variant").agg(F.min("near").alias("a"), F.count("*").alias("members")) \
         .where("a IS NOT NULL AND members > 1").select("variant", "a")
-    return emitted.join(buckets, "variant").select("a", F.col("print").alias("b")).where("a <> b").distinct()
+    # variants compress so well that their size looks small enough to send to every task, which it is not
+    return emitted.hint("merge").join(buckets, "variant").select("a", F.col("print").alias("b")) \
+        .where("a <> b").distinct()
 
 
 def group_by_fingerprint(documents: DataFrame, radius: int = 3, width: int = 3, id_column: str = "doc_id",
