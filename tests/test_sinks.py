@@ -6,6 +6,7 @@ import uuid
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.stays import admissions_frame, ts
 from wardstat.sources.csv import HeaderMismatch, read_csv_extract, write_csv_extract
@@ -17,10 +18,13 @@ from wardstat.sources.sinks import (
     merge_by_key,
     overwrite_table,
     reload_tables,
+    replace_tables,
     seed_if_empty,
     table_row_counts,
 )
+from wardstat.sources.stored import stored_tables
 from wardstat.sources.tables import JdbcSource, load_table
+from wardstat.sources.versions import ConcurrentLoad, Load
 
 
 def rows(df):
@@ -198,3 +202,96 @@ def test_deduplication_is_idempotent(spark):
     once = deduplicate_admissions(admissions_frame(spark, [row, row, {**row, "admission_id": 2}]))
     assert once.count() == 2
     assert rows(deduplicate_admissions(once)) == rows(once)
+
+
+def breaks_off(column):
+    return F.when(F.col(column) >= 0, F.raise_error("the source broke off").cast("int"))
+
+
+def two_stays(spark, first):
+    return admissions_frame(spark, [{"admission_id": first + i, "patient_id": 1, "admission_date": ts(0),
+                                     "length_of_stay_days": 3} for i in range(2)])
+
+
+def jdbc_database():
+    return JdbcSource(f"jdbc:derby:memory:wardstat{uuid.uuid4().hex[:8]};create=true",
+                      {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+
+
+@pytest.mark.parametrize("kind", ["parquet", "jdbc"])
+def test_failed_loads_leave_the_old_rows(spark, scratch, kind):
+    target = scratch if kind == "parquet" else jdbc_database()
+    overwrite_table(two_stays(spark, 1), target, "admissions")
+    broken = two_stays(spark, 5).withColumn("length_of_stay_days", breaks_off("length_of_stay_days"))
+    ids = lambda: sorted(r.admission_id for r in load_table(spark, target, "admissions").collect())
+    with pytest.raises(Exception, match="broke off"):
+        overwrite_table(broken, target, "admissions")
+    with pytest.raises(Exception, match="broke off"):
+        append_table(broken, target, "admissions", broken.columns)
+    assert ids() == [1, 2]
+    append_table(two_stays(spark, 7), target, "admissions", broken.columns)
+    assert ids() == [1, 2, 7, 8]
+    overwrite_table(load_table(spark, target, "admissions").where("admission_id > 1"), target, "admissions")
+    assert ids() == [2, 7, 8]
+    if kind == "jdbc":
+        assert [r.table_name for r in stored_tables(spark, target).collect()] == ["admissions"]
+
+
+def test_first_load_into_a_plain_folder_keeps_its_rows(spark, scratch):
+    two_stays(spark, 1).write.parquet(f"{scratch}/admissions.parquet")
+    append_table(two_stays(spark, 3), scratch, "admissions", ["admission_id", "patient_id"])
+    assert load_table(spark, scratch, "admissions").count() == 4
+
+
+def test_readers_keep_the_version_they_opened(spark, scratch):
+    overwrite_table(two_stays(spark, 1), scratch, "admissions")
+    opened = load_table(spark, scratch, "admissions")
+    overwrite_table(two_stays(spark, 3), scratch, "admissions")
+    assert {r.admission_id for r in opened.collect()} == {1, 2}
+
+
+def test_of_two_concurrent_loads_one_is_refused(spark, scratch):
+    one, two = (Load(spark, f"{scratch}/admissions.parquet") for _ in range(2))
+    one.write(two_stays(spark, 1))
+    two.write(two_stays(spark, 3))
+    two.switch()
+    with pytest.raises(ConcurrentLoad):
+        one.switch()
+    assert {r.admission_id for r in load_table(spark, scratch, "admissions").collect()} == {3, 4}
+
+
+def test_reload_from_its_own_tables_and_after_a_failure(spark, scratch):
+    names = ["hospitals", "departments", "patients", "admissions", "billing"]
+    frames = {n: spark.createDataFrame([], SCHEMAS[n]) for n in names} | {"admissions": two_stays(spark, 1)}
+    overwrite_table(spark.createDataFrame([], MEDICAL_CONDITIONS), scratch, "medical_conditions")
+    reload_tables(spark, frames, scratch)
+    own = {n: load_table(spark, scratch, n) for n in names}
+    counts = {r.table_name: r.row_count for r in reload_tables(spark, own, scratch).collect()}
+    assert counts["admissions"] == 2
+    broken = {**own, "hospitals": odd_hospitals(spark).withColumn("total_beds", breaks_off("total_beds"))}
+    with pytest.raises(Exception, match="broke off"):
+        reload_tables(spark, broken, scratch)
+    assert load_table(spark, scratch, "admissions").count() == 2
+
+
+def test_replacing_tables_goes_on_after_a_failure(spark, scratch):
+    overwrite_table(two_stays(spark, 1), scratch, "admissions")
+    overwrite_table(odd_hospitals(spark), scratch, "hospitals")
+    frames = {"admissions": two_stays(spark, 5).withColumn("icu_days", breaks_off("icu_days")),
+              "hospitals": load_table(spark, scratch, "hospitals").where("hospital_id = 1")}
+    got = {r.table_name: r for r in replace_tables(spark, frames, scratch).collect()}
+    assert (got["admissions"].ok, got["admissions"].row_count) == (False, 2) and got["admissions"].error
+    assert tuple(got["hospitals"]) == ("hospitals", True, 1, None)
+
+
+def test_stored_tables_follow_the_database(spark, scratch):
+    name = f"wards_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{scratch}/db'")
+    listed = lambda: {r.table_name: r.row_count for r in stored_tables(spark, name).collect()}
+    assert listed() == {}
+    two_stays(spark, 1).write.saveAsTable(f"{name}.Stays")
+    two_stays(spark, 1).limit(0).write.saveAsTable(f"{name}.none_yet")
+    spark.sql(f"CREATE VIEW {name}.seen AS SELECT * FROM {name}.stays")
+    assert listed() == {"stays": 2, "none_yet": 0}
+    spark.sql(f"DROP TABLE {name}.none_yet")
+    assert listed() == {"stays": 2}

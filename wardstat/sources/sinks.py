@@ -1,9 +1,10 @@
 """Table sinks: append, reload, seed, merge and extract writing.
 
 Targets are Parquet folders (``<folder>/<table>.parquet``) or JDBC tables.
-Every write goes through Spark's commit protocol, so a failed job publishes
-no files; for JDBC, appends land in a staging table first and move into the
-target in one database transaction.
+Every load is all or nothing: rows are written beside the table first and become
+its contents in one step, a new version of a Parquet table (see ``versions``) or
+one transaction of the database.  A load that breaks off leaves the old rows,
+and a table may be loaded from its own rows.
 """
 
 from __future__ import annotations
@@ -19,7 +20,9 @@ from pyspark.sql import types as T
 
 from wardstat.sources.csv import write_csv_extract
 from wardstat.sources.schemas import SCHEMAS
+from wardstat.sources.stored import jdbc_tables
 from wardstat.sources.tables import JdbcSource, load_table, table_path
+from wardstat.sources.versions import Load
 
 logger = logging.getLogger(__name__)
 
@@ -69,44 +72,59 @@ def _jdbc_transaction(spark: SparkSession, source: JdbcSource, statements: list[
         conn.close()
 
 
+def _write_jdbc(df: DataFrame, target: JdbcSource, name: str) -> None:
+    writer = df.write.format("jdbc").option("url", target.url).option("dbtable", name)
+    for key, value in target.properties.items():
+        writer = writer.option(key, value)
+    writer.mode("errorifexists").save()
+
+
+def _load_jdbc(df: DataFrame, target: JdbcSource, name: str, replace: bool) -> None:
+    """Write to a fresh staging table, then move its rows into the table in one transaction."""
+    spark, staging = df.sparkSession, f"{name}_staging_{uuid.uuid4().hex[:8]}"
+    if name.lower() not in (stored.lower() for stored in jdbc_tables(spark, target)):
+        _write_jdbc(df.limit(0), target, name)
+    # Spark creates JDBC tables with quoted column names; quote them alike.
+    names = ", ".join(f'"{c}"' for c in df.columns)
+    _write_jdbc(df.limit(0), target, staging)
+    try:
+        writer = df.write.format("jdbc").option("url", target.url).option("dbtable", staging)
+        for key, value in target.properties.items():
+            writer = writer.option(key, value)
+        writer.mode("append").save()
+        emptied = [f"DELETE FROM {name}"] if replace else []
+        _jdbc_transaction(spark, target, [*emptied, f"INSERT INTO {name} ({names}) SELECT {names} FROM {staging}"])
+    finally:
+        _jdbc_transaction(spark, target, [f"DROP TABLE {staging}"])
+
+
 def append_table(df: DataFrame, target, name: str, columns: Iterable[str],
                  schema: T.StructType | None = None) -> None:
     """Append the named ``columns`` of ``df`` to table ``name`` as one load.
 
-    Target columns not listed are written as NULL.  A Parquet append is
-    published only when the whole job commits.  A JDBC append is written to
-    a fresh staging table and moved with one INSERT ... SELECT in a single
-    transaction, so a failure leaves the target unchanged.
+    Target columns not listed are written as NULL.  A failure leaves the
+    table unchanged.
     """
-    schema = schema or SCHEMAS[name]
-    rows = _fill_columns(df, schema, list(columns))
+    rows = _fill_columns(df, schema or SCHEMAS[name], list(columns))
     if isinstance(target, JdbcSource):
-        staging = f"{name}_staging_{uuid.uuid4().hex[:8]}"
-        writer = rows.write.format("jdbc").option("url", target.url).option("dbtable", staging)
-        for key, value in target.properties.items():
-            writer = writer.option(key, value)
-        writer.mode("errorifexists").save()
-        # Spark creates JDBC tables with quoted column names; quote them alike.
-        names = ", ".join(f'"{f.name}"' for f in schema.fields)
-        try:
-            _jdbc_transaction(rows.sparkSession, target, [
-                f"INSERT INTO {name} ({names}) SELECT {names} FROM {staging}"])
-        finally:
-            _jdbc_transaction(rows.sparkSession, target, [f"DROP TABLE {staging}"])
+        _load_jdbc(rows, target, name, replace=False)
         return
-    rows.write.mode("append").parquet(table_path(target, name))
+    load = Load(df.sparkSession, table_path(target, name))
+    load.write(rows)
+    load.switch(keep=True)
 
 
 def overwrite_table(df: DataFrame, target, name: str) -> None:
-    """Replace a table's contents with ``df`` (never appends)."""
+    """Replace a table's contents with ``df`` (never appends).
+
+    Readers see all old or all new rows; a failure leaves the old ones.
+    """
     if isinstance(target, JdbcSource):
-        writer = df.write.format("jdbc").option("url", target.url).option("dbtable", name) \
-            .option("truncate", "true")
-        for key, value in target.properties.items():
-            writer = writer.option(key, value)
-        writer.mode("overwrite").save()
+        _load_jdbc(df, target, name, replace=True)
         return
-    df.write.mode("overwrite").parquet(table_path(target, name))
+    load = Load(df.sparkSession, table_path(target, name))
+    load.write(df)
+    load.switch()
 
 
 def empty_frame(spark: SparkSession, name: str) -> DataFrame:
@@ -129,22 +147,48 @@ def table_row_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
     return out.select("table_name", F.col("row_count").cast("long"))
 
 
-def reload_tables(spark: SparkSession, frames: Mapping[str, DataFrame], target,
+def reload_tables(spark: SparkSession, frames: Mapping[str, DataFrame], target: str,
                   untouched: Iterable[str] = ("medical_conditions",)) -> DataFrame:
-    """Replace the five operational tables with ``frames``.
-
-    All five are emptied first, children before parents, then loaded
-    parents before children; tables in ``untouched`` are neither emptied nor
-    loaded.  Returns the row count of every table afterwards.
+    """Replace the five operational tables in a folder with ``frames``.
+
+    All new rows are written first; if that fails, every table keeps its old
+    ones.  Only then are the tables emptied, children before parents, and
+    switched to their new rows, parents before children, so no reader ever
+    meets a child whose parents are gone.  Frames may be read from the tables
+    they replace.  Tables in ``untouched`` are neither emptied nor loaded.
+    Returns the row count of every table afterwards.
     """
+    loads = {name: Load(spark, table_path(target, name)) for name in RELOAD_ORDER}
+    for name, load in loads.items():
+        load.write(frames[name])
     for name in RELOAD_ORDER:
-        overwrite_table(empty_frame(spark, name), target, name)
+        loads[name].switch(empty=True)
     for name in reversed(RELOAD_ORDER):
-        overwrite_table(frames[name], target, name)
+        loads[name].switch()
     names = [*reversed(RELOAD_ORDER), *untouched]
     return table_row_counts({n: load_table(spark, target, n) for n in names})
 
 
+def replace_tables(spark: SparkSession, frames: Mapping[str, DataFrame], target) -> DataFrame:
+    """Replace each table with its frame, whole or not at all, and go on after a failure.
+
+    Returns per table whether it was loaded, its rows afterwards, and the error
+    of a load that failed; that table keeps its old rows, and a later run loads
+    it like any other.
+    """
+    errors = {}
+    for name, df in frames.items():
+        try:
+            overwrite_table(df, target, name)
+        except Exception as error:
+            logger.exception("loading table %s failed", name)
+            errors[name] = str(error).strip().splitlines()[0] if str(error).strip() else type(error).__name__
+    status = spark.createDataFrame([(n.lower(), n not in errors, errors.get(n)) for n in frames],
+                                   "table_name string, ok boolean, error string")
+    counts = table_row_counts({n: load_table(spark, target, n) for n in frames})
+    return status.join(counts, "table_name").select("table_name", "ok", "row_count", "error")
+
+
 def reset_tables(spark: SparkSession, target, seed: DataFrame, loaded_at) -> DataFrame:
     """Empty the five operational tables, children first, then seed the
     diagnosis table only if it holds no rows.  Returns rows per table."""

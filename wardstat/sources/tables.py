@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardstat.sources.schemas import SCHEMAS
+from wardstat.sources.versions import read_current
 
 
 class JdbcSource:
@@ -74,7 +75,7 @@ def load_table(spark: SparkSession, source, name: str,
                     .option("upperBound", upper).option("numPartitions", parts)
             df = reader.load()
         return conform(df, schema)
-    return spark.read.schema(schema).parquet(table_path(source, name))
+    return read_current(spark, table_path(source, name), schema)
 
 
 def load_tables(spark: SparkSession, source, names: Iterable[str]) -> dict[str, DataFrame]:
