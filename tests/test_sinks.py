@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.stays import admissions_frame, ts
 from wardstat.sources.csv import HeaderMismatch, read_csv_extract, write_csv_extract
-from wardstat.sources.extracts import import_extracts
+from wardstat.sources.extracts import import_extracts, import_partner_files
 from wardstat.sources.schemas import HOSPITALS, MEDICAL_CONDITIONS, SCHEMAS
 from wardstat.sources.sinks import (
     append_table,
@@ -295,3 +295,34 @@ def test_stored_tables_follow_the_database(spark, scratch):
     assert listed() == {"stays": 2, "none_yet": 0}
     spark.sql(f"DROP TABLE {name}.none_yet")
     assert listed() == {"stays": 2}
+
+
+def test_part_files_may_have_different_column_orders(spark, scratch):
+    src = odd_hospitals(spark)
+    write_csv_extract(src.where("hospital_id = 1"), f"{scratch}/mixed/a")
+    write_csv_extract(src.where("hospital_id = 2").select(*reversed(src.columns)), f"{scratch}/mixed/b")
+    assert rows(read_csv_extract(spark, f"{scratch}/mixed/*", HOSPITALS)) == rows(src)
+
+
+def test_unreadable_partner_rows_go_to_quarantine(spark, scratch):
+    """Made-up partner files: reversed columns, bad values and a line cut short."""
+    stays = admissions_frame(spark, [
+        {"admission_id": i, "patient_id": 1, "admission_date": ts(i + 0.123456), "admission_type": text,
+         "length_of_stay_days": i} for i, text in enumerate(['a "quoted", text', "", " two\nlines ", None, "x"])])
+    texts = stays.select(*(F.col(c).cast("string").alias(c) for c in stays.columns))
+    bad = texts.where("admission_id = 4").withColumn("length_of_stay_days", F.lit("unknown")) \
+        .withColumn("admission_date", F.lit("2024-02-30"))
+    write_csv_extract(texts.where("admission_id < 2"), f"{scratch}/in/a")
+    write_csv_extract(texts.where("admission_id IN (2, 3)").select(*reversed(texts.columns)), f"{scratch}/in/b")
+    write_csv_extract(bad, f"{scratch}/in/c")
+    os.mkdir(f"{scratch}/in/d")
+    with open(f"{scratch}/in/d/short.csv", "w") as file:
+        file.write(",".join(stays.columns) + "\n7,1\n")
+    got = import_partner_files(spark, f"{scratch}/in/*", scratch)
+    assert rows(got.where("size(defects) = 0").drop("defects")) == rows(stays.where("admission_id < 4"))
+    assert rows(load_table(spark, scratch, "admissions")) == rows(stays.where("admission_id < 4"))
+    defects = {r.admission_id: r.defects for r in got.where("size(defects) > 0").collect()}
+    assert defects == {4: ["admission_date", "length_of_stay_days"], None: stays.columns}
+    kept = load_table(spark, scratch, "admissions_quarantine",
+                      "admission_id string, length_of_stay_days string, defects array<string>").collect()
+    assert {(r.admission_id, r.length_of_stay_days) for r in kept} == {("4", "unknown"), ("7", None)}

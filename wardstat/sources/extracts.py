@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardstat.sources.csv import read_csv_extract
+from wardstat.sources.csv import read_csv_extract, read_csv_with_defects
 from wardstat.sources.schemas import SCHEMAS
-from wardstat.sources.sinks import overwrite_table
+from wardstat.sources.sinks import append_table, overwrite_table
 from wardstat.sources.tables import load_table
 
 logger = logging.getLogger(__name__)
@@ -50,3 +50,20 @@ def import_extracts(spark: SparkSession, paths: Mapping[str, str], target) -> Da
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def import_partner_files(spark: SparkSession, path: str, target, name: str = "admissions") -> DataFrame:
+    """Append the sound rows of headed CSV files from partners to table ``name``.
+
+    Rows with an unreadable value go to ``<name>_quarantine`` instead, with their
+    original text and the names of the columns at fault.  Returns all rows as
+    read, with ``defects``.
+    """
+    schema = SCHEMAS[name]
+    rows = read_csv_with_defects(spark, path, schema)
+    append_table(rows.where(F.size("defects") == 0), target, name, schema.fieldNames())
+    kept = T.StructType([*(T.StructField(c, T.StringType()) for c in schema.fieldNames()),
+                         T.StructField("defects", T.ArrayType(T.StringType()))])
+    append_table(rows.where(F.size("defects") > 0).select("original.*", "defects"), target, f"{name}_quarantine",
+                 kept.fieldNames(), kept)
+    return rows.drop("original")
