@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstat import DEFAULT_AS_OF
-from wardstat.plans import exports, quality, relabelled, views
+from wardstat.plans import exports, pathways, quality, relabelled, views
 from wardstat.sources.tables import StoredTables, load_table
 
 
@@ -300,6 +300,38 @@ def write_deduplicated_admissions(spark: SparkSession, folder: str, target: str
     return load_table(spark, target, "admissions")
 
 
+# -- care paths -----------------------------------------------------------------------------
+
+def patient_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    return pathways.patient_timeline(*(_t(spark, folder, n) for n in (
+        "admissions", "patient_procedures", "patient_medications", "lab_results", "billing")))
+
+
+def daily_bed_census(spark: SparkSession, folder: str, as_of=pathways.START_OF_2025) -> DataFrame:
+    return pathways.daily_bed_census(_t(spark, folder, "hospitals"), _t(spark, folder, "admissions"), as_of)
+
+
+def readmission_free_curve(spark: SparkSession, folder: str, as_of=pathways.START_OF_2025) -> DataFrame:
+    return pathways.readmission_free_curve(_t(spark, folder, "admissions"), _t(spark, folder, "medical_conditions"), as_of)
+
+
+def hospital_readmission_adjusted(spark: SparkSession, folder: str, as_of=pathways.START_OF_2025) -> DataFrame:
+    return pathways.hospital_readmission_adjusted(_t(spark, folder, "hospitals"), _t(spark, folder, "admissions"),
+                                                  _t(spark, folder, "medical_conditions"), as_of)
+
+
+def deidentified_stays(spark: SparkSession, folder: str, target: str | None = None,
+                       secret: str | None = None) -> DataFrame:
+    """Write the research extract as a table under ``target`` and return it as written."""
+    from wardstat.session import scratch_dir
+    from wardstat.sources.sinks import overwrite_table
+    target = target or scratch_dir(spark, "research")
+    stays = pathways.deidentified_stays(_t(spark, folder, "admissions"), _t(spark, folder, "patients"),
+                                        _t(spark, folder, "medical_conditions"), secret)
+    overwrite_table(stays, target, "deidentified_stays")
+    return load_table(spark, target, "deidentified_stays", stays.schema)
+
+
 # -- streaming -----------------------------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:

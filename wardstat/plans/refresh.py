@@ -18,6 +18,7 @@ from wardstat.plans import exports, quality, views
 from wardstat.sources.schemas import ADMISSIONS, BILLING, OPERATIONAL_TABLES
 from wardstat.sources.sinks import (
     export_extracts,
+    write_extracts,
     overwrite_table,
     table_row_counts,
 )
@@ -107,6 +108,12 @@ def dashboard_export(tables: Mapping[str, DataFrame], directory: str) -> DataFra
                            single_file=["readmission_by_diagnosis", "monthly_revenue"])
 
 
+def export_failures(tables: Mapping[str, DataFrame], directory: str) -> DataFrame:
+    """Write the dashboard extracts as far as possible; return those that failed, each with its reason."""
+    return write_extracts(dashboard_frames(tables), directory, single_file=["readmission_by_diagnosis", "monthly_revenue"]) \
+        .where("NOT ok").select("extract_name", "reason")
+
+
 VIEW_NAMES = ["hospital_kpis", "department_performance", "readmission_by_diagnosis", "patient_journey",
               "readmission_risk_factors", "monthly_revenue", "payment_metrics", "los_analysis",
               "icu_metrics", "daily_admission_trends", "seasonal_patterns", "high_risk_patients",

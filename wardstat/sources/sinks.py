@@ -169,6 +169,11 @@ def reload_tables(spark: SparkSession, frames: Mapping[str, DataFrame], target:
     return table_row_counts({n: load_table(spark, target, n) for n in names})
 
 
+def _reason(error: Exception) -> str:
+    """The first line of an error's message, or its kind if it has none."""
+    return next(iter(str(error).strip().splitlines()), type(error).__name__)
+
+
 def replace_tables(spark: SparkSession, frames: Mapping[str, DataFrame], target) -> DataFrame:
     """Replace each table with its frame, whole or not at all, and go on after a failure.
 
@@ -182,7 +187,7 @@ def replace_tables(spark: SparkSession, frames: Mapping[str, DataFrame], target)
             overwrite_table(df, target, name)
         except Exception as error:
             logger.exception("loading table %s failed", name)
-            errors[name] = str(error).strip().splitlines()[0] if str(error).strip() else type(error).__name__
+            errors[name] = _reason(error)
     status = spark.createDataFrame([(n.lower(), n not in errors, errors.get(n)) for n in frames],
                                    "table_name string, ok boolean, error string")
     counts = table_row_counts({n: load_table(spark, target, n) for n in frames})
@@ -225,14 +230,15 @@ def seed_table_if_empty(spark: SparkSession, target, name: str, seed: DataFrame,
     return True
 
 
-def export_extracts(frames: Mapping[str, DataFrame | Callable[[], DataFrame]], directory: str,
-                    single_file: Iterable[str] = ()) -> DataFrame:
+def write_extracts(frames: Mapping[str, DataFrame | Callable[[], DataFrame]], directory: str,
+                   single_file: Iterable[str] = ()) -> DataFrame:
     """Write each frame as a headed CSV extract ``<directory>/<name>``.
 
     A frame may be given as a function that builds it.  An extract that fails,
-    or whose frame cannot be built, is logged with the reason and reported
-    with ok = false, and does not stop the others; reruns replace the extracts.  Names in ``single_file`` are
-    gathered into one part file.  Returns one status row per extract.
+    or whose frame cannot be built, is logged and reported with ok = false and
+    the ``reason``, and does not stop the others; reruns replace the extracts.
+    Names in ``single_file`` are gathered into one part file.  Returns one
+    status row per extract.
     """
     spark = SparkSession.active()
     single = set(single_file)
@@ -241,11 +247,17 @@ def export_extracts(frames: Mapping[str, DataFrame | Callable[[], DataFrame]], d
         try:
             df = df() if callable(df) else df
             rows = write_csv_extract(df, f"{directory.rstrip('/')}/{name}", single_file=name in single)
-            status.append((name.lower(), rows, True))
-        except Exception:
+            status.append((name.lower(), rows, True, None))
+        except Exception as error:
             logger.exception("extract %s failed", name)
-            status.append((name.lower(), 0, False))
-    return spark.createDataFrame(status, STATUS_SCHEMA)
+            status.append((name.lower(), 0, False, _reason(error)))
+    return spark.createDataFrame(status, T.StructType([*STATUS_SCHEMA, T.StructField("reason", T.StringType())]))
+
+
+def export_extracts(frames: Mapping[str, DataFrame | Callable[[], DataFrame]], directory: str,
+                    single_file: Iterable[str] = ()) -> DataFrame:
+    """:func:`write_extracts` with the name, data rows and success of each extract."""
+    return write_extracts(frames, directory, single_file).drop("reason")
 
 
 def merge_by_key(target: DataFrame, batch: DataFrame, key: str = "admission_id",
