@@ -1,33 +1,60 @@
-"""The readmission model scores every stay with a known diagnosis and ranks
-held-out stays better than chance."""
+"""The readmission model learns returns after discharge, judges itself on unseen patients and accounts for its scores."""
 
+import math
+
+import pytest
 from pyspark.sql import functions as F
 
-from wardstat.plans.model import readmission_risk_model
-from wardstat.sources.tables import load_table
-
-
-def test_held_out_auc_and_scores(spark, sf001):
-    t = {n: load_table(spark, sf001, n) for n in ["admissions", "medical_conditions", "billing",
-                                                   "patient_procedures", "patient_medications", "lab_results"]}
-    scores, auc = readmission_risk_model(t["admissions"], t["medical_conditions"], t["billing"],
-                                         t["patient_procedures"], t["patient_medications"], t["lab_results"])
-    assert auc > 0.6
-    stats = scores.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("admission_id").alias("ids"),
-                       F.min("readmission_probability").alias("lo"),
-                       F.max("readmission_probability").alias("hi")).first()
-    assert stats.n == stats.ids > 0 and 0.0 <= stats.lo <= stats.hi <= 1.0
-    eligible = t["admissions"].join(t["medical_conditions"],
-                                    t["admissions"].primary_diagnosis_id == t["medical_conditions"].condition_id) \
-        .select("admission_id").distinct().count()
-    assert stats.n == eligible
-
-
-def test_index_labels_train_too(spark, sf001):
-    t = {n: load_table(spark, sf001, n) for n in ["admissions", "medical_conditions", "billing",
-                                                   "patient_procedures", "patient_medications", "lab_results"]}
-    scores, auc = readmission_risk_model(t["admissions"], t["medical_conditions"], t["billing"],
-                                         t["patient_procedures"], t["patient_medications"], t["lab_results"],
-                                         label="index")
-    assert 0.0 <= auc <= 1.0
-    assert scores.filter(F.col("readmission_within_30days") == 1).count() > 0
+from tests.stays import admissions_frame, ts
+from wardstat import jobs
+from wardstat.plans.model import discharge_features, fit_risk_model
+from wardstat.sources.schemas import SCHEMAS
+
+
+def made_up_stays(spark):
+    """Made-up patients: those with many ICU days return after ten days, half of the others after 60."""
+    rows = []
+    for p in range(300):
+        icu = p % 3 == 0
+        rows.append({"admission_id": 2 * p, "patient_id": p, "admission_date": ts(0), "discharge_date": ts(4),
+                     "icu_days": 3 if icu else 0})
+        if icu or p % 2:
+            rows.append({"admission_id": 2 * p + 1, "patient_id": p, "admission_date": ts(14 if icu else 64),
+                         "discharge_date": ts(70), "mortality_flag": p % 5 == 0})
+    return admissions_frame(spark, [{**r, "mortality_flag": int(r.get("mortality_flag", 0))} for r in rows])
+
+
+def features(spark, stays, as_of):
+    none = [spark.createDataFrame([], SCHEMAS[n]) for n in jobs.RISK_TABLES[1:]]
+    return discharge_features(stays, *none, as_of)
+
+
+def test_labels_follow_the_discharge_and_leave_out_what_cannot_be_judged(spark):
+    got = {r.admission_id: r.label for r in features(spark, made_up_stays(spark), "2024-03-20").collect()}
+    assert got[0] == 1 and got[2] == 0 and got[4] == 0  # back after 10 days, after 60, never
+    assert 1 not in got and got[3] is None              # died; discharged nine days before
+
+
+def test_held_out_patients_are_ranked(spark):
+    rows = features(spark, made_up_stays(spark), "2024-12-31").where("admission_id % 2 = 0").checkpoint()
+    assert fit_risk_model(rows).held_out_auc == pytest.approx(1.0)
+    assert rows.groupBy("patient_id").agg(F.count_distinct("held_out").alias("n")).where("n > 1").isEmpty()
+
+
+def test_contributions_add_up(spark, sf0001):
+    rows = jobs.readmission_risk_explanations(spark, sf0001).collect()
+    stays = {}
+    for r in rows:
+        stays.setdefault(r.admission_id, []).append(r)
+    scores = {r.admission_id: r.return_probability for r in jobs.readmission_risk_model(spark, sf0001).collect()}
+    assert stays.keys() == scores.keys()
+    names, alike, total = {r.feature for r in rows}, {}, 0.0
+    for stay, parts in stays.items():
+        p = parts[0].probability
+        assert {r.feature for r in parts} == names and len(parts) == len(names)
+        assert parts[0].baseline + sum(r.contribution for r in parts) == pytest.approx(math.log(p / (1 - p)), abs=1e-6)
+        assert scores[stay] == pytest.approx(p) and 0 < p < 1
+        total += math.log(p / (1 - p))
+        values = tuple(sorted((r.feature, str(r.feature_value)) for r in parts))
+        assert alike.setdefault(values, p) == p
+    assert total / len(stays) == pytest.approx(rows[0].baseline)

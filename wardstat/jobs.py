@@ -378,13 +378,20 @@ def stream_abnormal_lab_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- model --------------------------------------------------------------------------------
 
-def readmission_risk_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores of every stay from a readmission model trained on a hash split."""
+RISK_TABLES = ["admissions", "medical_conditions", "patient_procedures", "patient_medications", "lab_results",
+               "patient_medical_history"]
+
+
+def readmission_risk_model(spark: SparkSession, folder: str, as_of=pathways.START_OF_2025) -> DataFrame:
+    """The chance that the patient returns within 30 days, for every stay that ended alive."""
     from wardstat.plans.model import readmission_risk_model as train
-    scores, _ = train(_t(spark, folder, "admissions"), _t(spark, folder, "medical_conditions"),
-                      _t(spark, folder, "billing"), _t(spark, folder, "patient_procedures"),
-                      _t(spark, folder, "patient_medications"), _t(spark, folder, "lab_results"))
-    return scores
+    return train(*(_t(spark, folder, n) for n in RISK_TABLES), as_of)[0]
+
+
+def readmission_risk_explanations(spark: SparkSession, folder: str, as_of=pathways.START_OF_2025) -> DataFrame:
+    """What each feature adds to every stay's predicted risk."""
+    from wardstat.plans.model import readmission_risk_explanations as explain
+    return explain(*(_t(spark, folder, n) for n in RISK_TABLES), as_of)
 
 
 def readmission_index_labels(spark: SparkSession, folder: str) -> DataFrame:
