@@ -320,6 +320,12 @@ def hospital_readmission_adjusted(spark: SparkSession, folder: str, as_of=pathwa
                                                   _t(spark, folder, "medical_conditions"), as_of)
 
 
+def admissions_forecast(spark: SparkSession, folder: str, as_of: str = "2024-12-01") -> DataFrame:
+    """Expected admissions per hospital for the 30 days from ``as_of`` on."""
+    from wardstat.plans.forecast import admissions_forecast as forecast
+    return forecast(_t(spark, folder, "hospitals"), _t(spark, folder, "admissions"), as_of)
+
+
 def deidentified_stays(spark: SparkSession, folder: str, target: str | None = None,
                        secret: str | None = None) -> DataFrame:
     """Write the research extract as a table under ``target`` and return it as written."""
