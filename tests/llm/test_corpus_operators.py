@@ -137,6 +137,25 @@ def test_encoder_matches_the_vocabulary_file():
     assert packing.TokenEncoder(BPE).encode(text)[:-1].tolist() == Tokenizer.from_file(BPE).encode(text).ids
 
 
+@pytest.mark.parametrize("text", [" " * 1_000_000 + "a", "\n" * 1_000_000])
+def test_encoder_survives_long_white_space(text):
+    from tokenizers import Tokenizer
+
+    want = Tokenizer.from_file(BPE).encode(text, add_special_tokens=False).ids
+    assert packing.TokenEncoder(BPE).encode(text)[:-1].tolist() == want
+
+
+def test_large_ids_stay_whole_beside_null_ones(spark):
+    big = (1 << 60) + 1
+    df = spark.createDataFrame([(None, "a"), (big, "b"), (big + 2, "b")], "doc_id long, text string")
+    assert {r.doc_id for r in packing.pack_documents(df, BPE).collect()} == {None, big, big + 2}
+    pages = df.select(F.col("doc_id").alias("page_id"), F.lit("http://a").alias("url"), F.col("text").alias("html"))
+    folder = scratch_dir(spark, "large-ids")
+    web_archive.write_archive(pages, folder)
+    got = {r.page_id: r.refers_to for r in web_archive.look_up(spark, folder, pages).collect()}
+    assert got == {None: None, big: None, big + 2: big}
+
+
 def test_encoder_knows_added_tokens():
     from tokenizers import Tokenizer
 
@@ -187,14 +206,15 @@ def test_top_k_matches_brute_force(spark):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
-def test_sampled_pieces_are_reproducible_and_lossless(documents, rows):
+def test_sampled_pieces_are_reproducible_and_lossless(documents, nothing, rows):
     sampler = subwords.SubwordSampler(PIECES)
-    pieces = subwords.sample_pieces(F.col("text"), F.col("doc_id"), sampler)
-    got = documents.select("doc_id", pieces.alias("p")).withColumn("back", subwords.decode_pieces(F.col("p"), sampler))
-    first = {r.doc_id: (r.p, r.back) for r in got.collect()}
-    assert {i: back for i, (_, back) in first.items()} == {r[0]: r[1] for r in rows}
-    again = {r.doc_id: r.p for r in got.repartition(3).collect()}
-    assert again == {i: p for i, (p, _) in first.items()}
+    got = subwords.segment_documents(documents, sampler)
+    first = {r.doc_id: r.pieces for r in got.collect()}
+    assert {i: sampler.decode(p and np.array(p)) for i, p in first.items()} == {r[0]: r[1] for r in rows}
+    assert got.where("NOT lossless").isEmpty()
+    again = subwords.segment_documents(documents.repartition(3), sampler, block_chars=50)
+    assert {r.doc_id: r.pieces for r in again.collect()} == first
+    assert subwords.segment_documents(nothing, sampler).isEmpty()
 
 
 def test_languages_and_toxicity_on_unseen_texts(spark, nothing):

@@ -74,10 +74,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def sampled_pieces(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """A sampled segmentation of every document and whether it decodes to the same text."""
     sampler = subwords.SubwordSampler(model or vocabulary("piece_bpe_32k.model"))
-    encoded = _table(spark, folder, "documents").select(
-        "doc_id", "text", subwords.sample_pieces(F.col("text"), F.col("doc_id"), sampler).alias("pieces"))
-    return encoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces",
-                          subwords.decode_pieces(F.col("pieces"), sampler).eqNullSafe(F.col("text")).alias("lossless"))
+    return subwords.segment_documents(_table(spark, folder, "documents"), sampler) \
+        .select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", "lossless")
 
 
 def training_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None, key: int = 1) -> DataFrame:

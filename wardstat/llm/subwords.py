@@ -22,9 +22,10 @@ from collections import defaultdict
 from itertools import chain, count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MARK = "▁"  # stands for a space in the vocabulary
@@ -189,30 +190,28 @@ class SubwordSampler:
             .decode("utf-8", "surrogatepass")[1:]
 
 
-def sample_pieces(text: Column, key: Column, sampler: SubwordSampler, block_chars: int = 1_500_000) -> Column:
-    """A column of sampled piece ids (array of int) per text; ``key`` seeds each row."""
-    @F.pandas_udf("array<int>")
-    def sample(texts: pd.Series, keys: pd.Series) -> pd.Series:
-        out: list = []
-        for rows, seeds in _blocks(texts, keys, block_chars):
-            out += sampler.encode(rows, seeds)
-        return pd.Series(out, dtype=object)
+def segment_documents(documents: DataFrame, sampler: SubwordSampler, id_column: str = "doc_id",
+                      text_column: str = "text", block_chars: int = 500_000) -> DataFrame:
+    """Per row: its id, the sampled ``pieces`` (ids), and whether they decode to the same text (``lossless``).
 
-    # sampling is reproducible, but Spark would repeat it for every later use of a deterministic column
-    return sample.asNondeterministic()(text, F.xxhash64(key))
-
-
-def decode_pieces(ids: Column, sampler: SubwordSampler) -> Column:
-    """The text of a column of piece ids."""
-    @F.pandas_udf("string")
-    def decode(rows: pd.Series) -> pd.Series:
-        return pd.Series([sampler.decode(r) for r in rows], dtype=object)
-
-    return decode(ids)
-
-
-def _blocks(texts: pd.Series, keys: pd.Series, block_chars: int):
-    """Rows in groups of about ``block_chars`` characters."""
-    size = texts.map(lambda t: len(t or "")).cumsum() // block_chars
-    for _, rows in texts.groupby(size.to_numpy()):
-        yield [None if t is None else t for t in rows], keys[rows.index].to_numpy()
+    The id seeds each row.  Texts are sampled and decoded block by block in the
+    same worker, so only one copy of the vocabulary and one block are held; a text
+    longer than ``block_chars`` is a block of its own.  Other columns are dropped.
+    """
+    rows = documents.select(F.col(id_column).alias("id"), F.xxhash64(id_column).alias("key"),
+                            F.col(text_column).alias("text"))
+
+    def segment(batches):
+        for batch in batches:
+            sizes = np.cumsum(pc.fill_null(pc.utf8_length(batch["text"]), 0).to_numpy(zero_copy_only=False)) // block_chars
+            cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), batch.num_rows]
+            for start, end in zip(cuts, cuts[1:]):
+                part = batch.slice(start, end - start)
+                texts = part["text"].to_pylist()
+                pieces = sampler.encode(texts, part["key"].to_numpy())
+                lossless = [sampler.decode(p) == t for p, t in zip(pieces, texts)]
+                yield pa.RecordBatch.from_arrays([part["id"], pa.array(pieces, pa.list_(pa.int32())), pa.array(lossless)],
+                                                 names=[id_column, "pieces", "lossless"])
+
+    id_type = documents.schema[id_column].dataType.simpleString()
+    return rows.mapInArrow(segment, f"{id_column} {id_type}, pieces array<int>, lossless boolean")
