@@ -18,6 +18,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -92,7 +93,11 @@ class CosineIndex:
 
 @dataclass
 class ToxicityModel:
-    """Labelled examples by distinct vector.  ``documents`` names one example of each."""
+    """Labelled examples by distinct vector.  ``documents`` names one example of each.
+
+    ``vectors`` holds their terms and weights as bytes.  The index is built from
+    them where it is first used, in the tasks, and never travels.
+    """
 
     vocabulary: dict[str, int]
     weights: np.ndarray
@@ -101,9 +106,14 @@ class ToxicityModel:
     toxic: np.ndarray = field(default_factory=lambda: np.zeros(0))
     counts: np.ndarray = field(default_factory=lambda: np.zeros(0))
     documents: list = field(default_factory=list)
-    index: CosineIndex | None = None
+    vectors: list[tuple[bytes, bytes]] = field(default_factory=list)
     neighbours: int = 15
 
+    @cached_property
+    def index(self) -> CosineIndex | None:
+        vectors = [(np.frombuffer(terms, np.int32), np.frombuffer(weights, np.float32)) for terms, weights in self.vectors]
+        return CosineIndex(vectors, len(self.weights)) if vectors else None
+
     def vector(self, found: Counter) -> Vector:
         """The unit vector of counted words, without those that no example holds."""
         terms = np.array([self.vocabulary.get(word, -1) for word in found], np.int32)
@@ -183,9 +193,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 20
     model.plain_rate = float(plain[0].t / plain[0].n) if plain else model.base_rate
     model.toxic, model.counts = np.array([r.t for r in entries]), np.array([r.n for r in entries])
     model.documents = [r.id for r in entries]
-    if entries:
-        model.index = CosineIndex([(np.frombuffer(r.vector.terms, np.int32), np.frombuffer(r.vector.weights, np.float32))
-                                   for r in entries], len(weights))
+    model.vectors = [(bytes(r.vector.terms), bytes(r.vector.weights)) for r in entries]
     return model
 
 
