@@ -112,8 +112,9 @@ def pack_documents(documents: DataFrame, tokenizer: str, length: int = 1024, blo
     memory as arrays only until the pieces are cut.
     """
     encoder = TokenEncoder(tokenizer)
-    rows = documents.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text"))
-    id_type = rows.schema["_id"].dataType.simpleString()
+    # as text, ids keep all their digits beside null ones
+    rows = documents.select(F.col(id_column).cast("string").alias("_id"), F.col(text_column).alias("_text"))
+    id_type = documents.schema[id_column].dataType
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         next_sequence = TaskContext.get().partitionId() << 40
@@ -132,8 +133,8 @@ def pack_documents(documents: DataFrame, tokenizer: str, length: int = 1024, blo
         if ids:
             yield _pack_block(names, ids, length, next_sequence, with_ids)
 
-    packed = rows.mapInPandas(pack, f"_id {id_type}, {PIECES}" + ", ids binary" * with_ids)
-    return packed.withColumnRenamed("_id", id_column)
+    packed = rows.mapInPandas(pack, f"_id string, {PIECES}" + ", ids binary" * with_ids)
+    return packed.withColumn("_id", F.col("_id").cast(id_type)).withColumnRenamed("_id", id_column)
 
 
 def _pack_block(names: list, ids: list[np.ndarray], length: int, first_sequence: int,

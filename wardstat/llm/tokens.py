@@ -6,6 +6,7 @@ import json
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 END_OF_DOCUMENT = 0
 
@@ -30,7 +31,8 @@ class TokenEncoder:
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
-            content = json.load(file)
+            self.content = file.read()
+        content = json.loads(self.content)
         letters = _byte_letters()
         self.added = {token["content"]: token["id"] for token in content.get("added_tokens", [])}
         self.ranks = {bytes(letters[c] for c in piece): i for piece, i in content["model"]["vocab"].items()
@@ -38,12 +40,15 @@ class TokenEncoder:
         self._encoding = None
 
     def __getstate__(self):
-        return {"ranks": self.ranks, "added": self.added, "_encoding": None}
+        return {"ranks": self.ranks, "added": self.added, "content": self.content, "_encoding": None}
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a text and the end-of-document id; of that alone for a null or empty text."""
         if self._encoding is None:
             self._encoding = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=self.ranks,
                                                special_tokens=self.added)
-        ids = self._encoding.encode_to_numpy(text or "", allowed_special="all")
+        try:
+            ids = self._encoding.encode_to_numpy(text or "", allowed_special="all")
+        except ValueError:  # the pattern runs out of memory on very long white space
+            ids = np.array(Tokenizer.from_str(self.content).encode(text, add_special_tokens=False).ids, np.uint32)
         return np.append(ids.astype(np.uint32, copy=False), np.uint32(END_OF_DOCUMENT))

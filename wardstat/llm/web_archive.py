@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from wardstat.llm.files import new_file, open_store
 
-BLOCK_LINES = 2_000
+BLOCK_LINES, BYTES_PER_TASK = 2_000, 4 << 20
 CAPTURES = "key string, file string, offset long, length long"
 RECORDS = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, " \
           "payload binary"
@@ -125,7 +125,9 @@ def write_archive(pages: DataFrame, folder: str, least_revisit_bytes: int = 0, d
         if stream is not None:
             stream.close()
 
-    marked = rows.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "payload", "refers_to")
+    # as text, ids keep all their digits beside null ones
+    marked = rows.join(revisits, ["page_id", "digest"], "left") \
+        .select(F.col("page_id").cast("string"), "url", "payload", F.col("refers_to").cast("string"))
     marked.mapInPandas(write, CAPTURES).write.parquet(f"{folder}/captures")
     _write_index(pages.sparkSession.read.parquet(f"{folder}/captures"), folder)
 
@@ -200,10 +202,12 @@ def look_up(spark: SparkSession, folder: str, wanted: DataFrame, id_column: Colu
                         found.append(parse_record(archives[name].read_at(int(length), int(offset))))
                         at += 1
                     b += 1
-            out = pd.DataFrame(found, columns=[c.split()[0] for c in RECORDS.split(", ")])
+            out = pd.DataFrame(found, columns=[c.split()[0] for c in RECORDS.split(", ")], dtype=object)
             yield out.astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    wanted = wanted.select(F.col(id_column).cast("long").alias("i"), F.col(url_column).alias("u")) \
+    stored = spark.read.parquet(f"{folder}/captures").agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    tasks = stored // BYTES_PER_TASK + 1  # keys are small, what they stand for is not
+    wanted = wanted.select(F.col(id_column).cast("long").cast("string").alias("i"), F.col(url_column).alias("u")) \
         .select(place("i", "u").alias("p")).select("p.key", "p.file").where("file >= 0")
-    return wanted.distinct().repartition("file", F.pmod(F.xxhash64("key"), F.lit(16))) \
+    return wanted.distinct().repartition(tasks, "file", F.pmod(F.xxhash64("key"), F.lit(16))) \
         .sortWithinPartitions("file", "key").mapInPandas(read, RECORDS)
