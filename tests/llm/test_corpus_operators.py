@@ -94,6 +94,17 @@ def test_pipeline_drops_only_copies_where_ids_repeat_or_are_missing(spark):
     assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, want))
 
 
+def test_pipeline_stages_keep_all_columns(spark):
+    """Columns named like those that the operators use themselves."""
+    names = ["score", "evidence", "n_words", "n_removed", "_row", "_chunk", "n_chars", "component_id"]
+    rows = [(i, " ".join(words(20 + i, 60)), *range(10 * i, 10 * i + len(names))) for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"{n} long" for n in names))
+    folder = scratch_dir(spark, "stages")
+    spark.createDataFrame([(0, 0)], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        assert sorted(map(tuple, stage(spark, docs, folder).collect())) == rows
+
+
 def test_repeated_passages_match_brute_force(spark, documents, nothing, rows):
     seen, want = set(), {}
     for i, text, *_ in rows:
