@@ -15,15 +15,26 @@ from wardstat.session import scratch_dir
 from wardstat.sources.tables import table_path
 
 
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """The id and text of the documents; all other columns travel in ``_others``, where no operator changes them."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("_others"))
+
+
+def _taken_up(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The documents with their own columns again."""
+    return docs.select(*(F.col(c if c in ("doc_id", "text") else f"_others.`{c}`") for c in columns))
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail a quality rule."""
-    return quality_rules.keep_documents(docs)
+    return _taken_up(quality_rules.keep_documents(_set_aside(docs)), docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that resemble those labelled toxic."""
     model = toxicity.fit_toxicity(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    return toxicity.score_toxicity(docs, model).where("score < 0.3").select(docs.columns)
+    return _taken_up(toxicity.score_toxicity(_set_aside(docs), model).where("score < 0.3"), docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,22 +43,22 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Ids may repeat or be missing, so each row gets a key of its own, stored to be the same at every reading.
     """
     stored = scratch_dir(spark, "keyed")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(stored)
+    _set_aside(docs).withColumn("_row", F.monotonically_increasing_id()).write.parquet(stored)
     keyed = spark.read.parquet(stored)
     groups = near_duplicates.group_near_duplicates(keyed, id_column="_row").select("_row", "component_id")
     firsts = groups.join(keyed.select("_row", "doc_id"), "_row").groupBy("component_id") \
         .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")).select("first._row")
-    return keyed.join(firsts, "_row", "left_semi").select(docs.columns)
+    return _taken_up(keyed.join(firsts, "_row", "left_semi"), docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document holds too."""
-    cut = passages.remove_repeated_passages(docs)
+    """Cut passages that an earlier document holds too; ``n_chars``, if there, follows the text."""
+    cut = passages.remove_repeated_passages(_set_aside(docs))
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
-        cut = cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast(kind))
-                             .otherwise(F.col("n_chars")))
-    return cut.select(docs.columns)
+        length = F.when(F.col("n_removed") > 0, F.length("text").cast(kind)).otherwise(F.col("_others.n_chars"))
+        cut = cut.withColumn("_others", F.col("_others").withField("n_chars", length))
+    return _taken_up(cut, docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
