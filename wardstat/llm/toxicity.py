@@ -112,6 +112,7 @@ class ToxicityModel:
     @cached_property
     def index(self) -> CosineIndex | None:
         vectors = [(np.frombuffer(terms, np.int32), np.frombuffer(weights, np.float32)) for terms, weights in self.vectors]
+        self.vectors = []  # their memory is needed
         return CosineIndex(vectors, len(self.weights)) if vectors else None
 
     def vector(self, found: Counter) -> Vector:
@@ -138,15 +139,17 @@ class ToxicityModel:
 
     def score(self, texts: list[str | None]) -> list[tuple[float, list]]:
         """The score of each text and the ids of up to three of its nearest examples."""
-        found = [words(text) for text in texts]
-        out: list[tuple[float, list]] = [(self.base_rate if f else self.plain_rate, []) for f in found]
-        asked = [i for i, f in enumerate(found) if f] if self.index else []
-        for start in range(0, len(asked), CosineIndex.BATCH):
-            batch = asked[start:start + CosineIndex.BATCH]
-            for i, cosines in zip(batch, self.index.cosines([self.vector(found[i]) for i in batch])):
+        out: list[tuple[float, list]] = []
+        for start in range(0, len(texts), CosineIndex.BATCH):
+            found = [words(text) for text in texts[start:start + CosineIndex.BATCH]]
+            out += [(self.base_rate if f else self.plain_rate, []) for f in found]
+            asked = [i for i, f in enumerate(found) if f]
+            if not asked or not self.index:
+                continue
+            for i, cosines in zip(asked, self.index.cosines([self.vector(found[i]) for i in asked])):
                 near, values = self.nearest(cosines)
                 score = (values @ self.toxic[near] + self.base_rate) / (values @ self.counts[near] + 1)
-                out[i] = float(score), [self.documents[e] for e in near[:3]]
+                out[start + i] = float(score), [self.documents[e] for e in near[:3]]
         return out
 
 
