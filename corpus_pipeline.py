@@ -18,7 +18,7 @@ from wardstat.sources.tables import table_path
 def _set_aside(docs: DataFrame) -> DataFrame:
     """The id and text of the documents; all other columns travel in ``_others``, where no operator changes them."""
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
-    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("_others"))
+    return docs.select("doc_id", "text", F.struct(F.lit(None).cast("int").alias("_"), *others).alias("_others"))
 
 
 def _taken_up(docs: DataFrame, columns: list[str]) -> DataFrame:
