@@ -22,6 +22,7 @@ from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ from wardstat.llm.labelled import in_sample
 from wardstat.session import checkpoint_root
 
 LETTERS = re.compile(r"[^\W\d_]+")
+TEXTS_AT_ONCE = 500
 
 Vector = tuple[np.ndarray, np.ndarray]  # term numbers in rising order, and their weights
 
@@ -166,9 +168,20 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 20
         .groupBy(F.col(id_column).alias("id")).agg(F.max(label_column).cast("int").alias("toxic"))
     chosen = judged.where(in_sample("id", max_examples, judged.count()))
 
-    @F.pandas_udf("array<string>")
-    def distinct_words(texts: pd.Series) -> pd.Series:
-        return pd.Series([list(words(t)) for t in texts])
+    def count_words(batches):
+        """How many examples, and how many toxic ones, hold each word: partial counts of a few texts at a time."""
+        for batch in batches:
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                held, toxic = Counter(), Counter()
+                for text, label in zip(part["text"].to_pylist(), part["toxic"].to_pylist()):
+                    found = words(text).keys()
+                    held.update(found)
+                    if label:
+                        toxic.update(found)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(held, pa.string()), pa.array(held.values(), pa.int64()),
+                     pa.array([toxic[w] for w in held], pa.int64())], names=["word", "n", "t"])
 
     # the sample is bounded by max_examples, so it can go to every task
     examples = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")) \
@@ -176,8 +189,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 20
     total, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not total:
         return ToxicityModel({}, np.zeros(0), 0.0, 0.0)
-    per_word = examples.select("toxic", F.explode(distinct_words("text")).alias("word")).groupBy("word") \
-        .agg(F.count("*").alias("n"), F.sum("toxic").alias("t")).toArrow().sort_by("word")
+    per_word = examples.select("toxic", "text").mapInArrow(count_words, "word string, n long, t long").groupBy("word") \
+        .agg(F.sum("n").alias("n"), F.sum("t").alias("t")).toArrow().sort_by("word")
     weights = word_weights(per_word["n"].to_numpy(), per_word["t"].to_numpy(), total, toxic / total)
     model = ToxicityModel({word: i for i, word in enumerate(per_word["word"].to_pylist())}, weights,
                           toxic / total, toxic / total)
