@@ -46,7 +46,7 @@ def test_contributions_add_up(spark, sf0001):
     stays = {}
     for r in rows:
         stays.setdefault(r.admission_id, []).append(r)
-    scores = {r.admission_id: r.return_probability for r in jobs.readmission_risk_model(spark, sf0001).collect()}
+    scores = {r.admission_id: r.readmission_probability for r in jobs.readmission_risk_model(spark, sf0001).collect()}
     assert stays.keys() == scores.keys()
     names, alike, total = {r.feature for r in rows}, {}, 0.0
     for stay, parts in stays.items():
