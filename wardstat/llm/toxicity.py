@@ -17,12 +17,14 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +42,11 @@ def words(text: str | None) -> Counter:
     return Counter(LETTERS.findall((text or "").lower()))
 
 
+def hash_of(found: Collection[str]) -> np.ndarray:
+    """A 64-bit hash of each word; millions of words take far less memory so than as text."""
+    return np.fromiter(map(xxhash.xxh64_intdigest, found), np.uint64, len(found))
+
+
 def word_weights(held: np.ndarray, toxic: np.ndarray, n_examples: int, base_rate: float) -> np.ndarray:
     """The weight of each word, from how many examples and how many toxic ones hold it."""
     idf = np.log((1 + n_examples) / (1 + held)) + 1
@@ -101,7 +108,7 @@ class ToxicityModel:
     them where it is first used, in the tasks, and never travels.
     """
 
-    vocabulary: dict[str, int]
+    vocabulary: np.ndarray  # the hashes of all words that examples hold, in rising order; a word's place is its number
     weights: np.ndarray
     base_rate: float
     plain_rate: float
@@ -119,7 +126,9 @@ class ToxicityModel:
 
     def vector(self, found: Counter) -> Vector:
         """The unit vector of counted words, without those that no example holds."""
-        terms = np.array([self.vocabulary.get(word, -1) for word in found], np.int32)
+        hashes = hash_of(found)
+        terms = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1).astype(np.int32)
+        terms[self.vocabulary[terms] != hashes] = -1
         order = np.argsort(terms)[np.count_nonzero(terms < 0):]
         terms = terms[order]
         weights = (1 + np.log(np.fromiter(found.values(), float, len(found))[order])) * self.weights[terms]
@@ -188,12 +197,13 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 20
         .join(F.broadcast(chosen), "id").select("id", "toxic", "text").checkpoint()
     total, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not total:
-        return ToxicityModel({}, np.zeros(0), 0.0, 0.0)
+        return ToxicityModel(np.empty(0, np.uint64), np.zeros(0), 0.0, 0.0)
     per_word = examples.select("toxic", "text").mapInArrow(count_words, "word string, n long, t long").groupBy("word") \
-        .agg(F.sum("n").alias("n"), F.sum("t").alias("t")).toArrow().sort_by("word")
+        .agg(F.sum("n").alias("n"), F.sum("t").alias("t")).toArrow()
+    hashes = hash_of(per_word["word"].to_pylist())
+    order = np.argsort(hashes)
     weights = word_weights(per_word["n"].to_numpy(), per_word["t"].to_numpy(), total, toxic / total)
-    model = ToxicityModel({word: i for i, word in enumerate(per_word["word"].to_pylist())}, weights,
-                          toxic / total, toxic / total)
+    model = ToxicityModel(hashes[order], weights[order], toxic / total, toxic / total)
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("terms binary, weights binary")
