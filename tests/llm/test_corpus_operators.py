@@ -275,11 +275,26 @@ def test_toxicity_learns_words_of_few_toxic_texts(spark):
 
 
 def test_toxicity_neighbours_match_brute_force():
+    """Invented vectors of four kinds, so that blocks of other kinds can be skipped."""
     rng = np.random.default_rng(3)
-    full = rng.random((60, 200)).astype(np.float32) * (rng.random((60, 200)) < np.linspace(0.01, 0.5, 200))
+    full = rng.random((700, 200)).astype(np.float32) * (rng.random((700, 200)) < np.linspace(0.01, 0.5, 200))
     full[:, 0] += 0.1
+    full[np.arange(700), 196 + np.arange(700) % 4] += 9
     full /= np.linalg.norm(full, axis=1, keepdims=True)
     vectors = [(np.flatnonzero(v).astype(np.int32), v[v > 0]) for v in full]
-    index = toxicity.CosineIndex(vectors[:40], 200)
-    assert 0 < len(index.dense) < 200
-    assert np.allclose(index.cosines(vectors[40:]), full[40:] @ full[:40].T, atol=1e-6)
+    index = toxicity.BlockMaxIndex(vectors[:680], 200)
+    got, want = index.cosines(vectors[680:], 15), (full[680:] @ full[:680].T)[:, index.order]
+    assert 0 < index.blocks.shape[2] < 200
+    assert np.allclose(np.sort(got)[:, -15:], np.sort(want)[:, -15:], atol=1e-6)
+    assert np.allclose(got[got > 0], want[got > 0], atol=1e-6) and (got == 0).mean() > 0.3
+    few = toxicity.BlockMaxIndex(vectors[:3], 200)
+    assert np.allclose(few.cosines(vectors[3:5], 15), (full[3:5] @ full[:3].T)[:, few.order], atol=1e-6)
+
+
+def test_calibrated_votes_are_probabilities():
+    rng = np.random.default_rng(5)
+    votes = rng.uniform(0.01, 0.99, 20_000)
+    truth = 1 / (1 + np.exp(-2 * toxicity.log_odds(votes) + 1))
+    slope, shift = toxicity.calibrate(votes, (rng.random(len(votes)) < truth).astype(int))
+    assert abs(slope - 2) < 0.1 and abs(shift + 1) < 0.1
+    assert toxicity.calibrate(np.zeros(0), np.zeros(0)) == (1, 0)

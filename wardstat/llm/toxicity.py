@@ -4,9 +4,14 @@ Texts are compared by the exact cosine of their TF-IDF vectors over all words
 that an example holds.  The weight of a word also grows with how much the share
 of toxic texts among its examples differs from the overall share, so texts are
 near when they share telling words, while common words and rare neutral ones
-count little; no word is left out.  The score is the share of toxic labels among
-the nearest examples, weighted by similarity, and comes with the nearest examples
-as evidence.
+count little; no word is left out.  The nearest examples come from an inverted
+index with the greatest weight of each frequent word per block of examples:
+blocks that cannot hold a nearest example are skipped, and results are exact.
+
+The nearest examples vote with their similarity as weight.  A quarter of the
+examples, scored by the other three, shows how often texts with such votes are
+toxic; the score is that probability, and comes with the nearest examples as
+evidence.
 
 A text without words (a null or empty text too) gets the share of toxic labels
 among the examples without words.  Examples with the same vector are kept as one
@@ -18,18 +23,21 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Collection
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardstat.llm.files import open_store
 from wardstat.llm.labelled import in_sample
-from wardstat.session import checkpoint_root
+from wardstat.session import checkpoint_root, scratch_dir
 
 LETTERS = re.compile(r"[^\W\d_]+")
 TEXTS_AT_ONCE = 500
@@ -59,70 +67,105 @@ def word_weights(held: np.ndarray, toxic: np.ndarray, n_examples: int, base_rate
     return idf * (0.05 + divergence)
 
 
-class CosineIndex:
-    """Exact cosines of unit vectors with all examples.
+class BlockMaxIndex:
+    """Finds the nearest examples of unit vectors, by exact cosines.
 
-    Terms that more than a tenth of the examples hold are rows of a dense matrix;
-    each other term has a list of the examples that hold it.
+    Examples lie in blocks, those with the same heaviest frequent word together.
+    A word that a tenth of the examples or fewer hold has a list of them.  The
+    weights of more frequent words are kept block by block, with the greatest
+    one in each block; they are read only in blocks whose bound, from the lists
+    and these greatest weights, reaches the least similarity that is wanted.
     """
 
+    BLOCK = 64
     BATCH = 32
 
     def __init__(self, vectors: list[Vector], n_terms: int):
         self.size = len(vectors)
-        terms = np.concatenate([t for t, _ in vectors])
-        order = np.argsort(terms, kind="stable")
-        self.rows = np.repeat(np.arange(self.size, dtype=np.int32), [len(t) for t, _ in vectors])[order]
-        self.weights = np.concatenate([w for _, w in vectors])[order]
-        self.starts = np.concatenate([[0], np.cumsum(np.bincount(terms, minlength=n_terms))])
-        common = np.flatnonzero(np.diff(self.starts) > self.size / 10)
+        terms, weights = (np.concatenate(part) for part in zip(*vectors))
+        frequent = np.flatnonzero(np.bincount(terms, minlength=n_terms) > self.size / 10)
         self.place = np.full(n_terms, -1, np.int32)
-        self.place[common] = np.arange(len(common))
-        self.dense = np.zeros((len(common), self.size), np.float32)
-        for row, term in enumerate(common):
-            held = slice(self.starts[term], self.starts[term + 1])
-            self.dense[row, self.rows[held]] = self.weights[held]
-
-    def cosines(self, vectors: list[Vector]) -> np.ndarray:
-        """One row per vector, for ``BATCH`` vectors at most."""
+        self.place[frequent] = np.arange(len(frequent))
+        #: which vector lies at each position
+        self.order = np.argsort([self.lead(v) for v in vectors], kind="stable")
+        position = np.empty(self.size, np.int32)
+        position[self.order] = np.arange(self.size)
+        rows = np.repeat(position, [len(t) for t, _ in vectors])
+        in_blocks = self.place[terms] >= 0
+        blocks = -(-self.size // self.BLOCK)
+        self.blocks = np.zeros((blocks * self.BLOCK, len(frequent)), np.float32)
+        self.blocks[rows[in_blocks], self.place[terms[in_blocks]]] = weights[in_blocks]
+        self.blocks = self.blocks.reshape(blocks, self.BLOCK, len(frequent))
+        self.greatest = self.blocks.max(1)
+        terms, rows, weights = terms[~in_blocks], rows[~in_blocks], weights[~in_blocks]
+        by_term = np.argsort(terms, kind="stable")
+        self.rows, self.weights = rows[by_term], weights[by_term]
+        self.starts = np.concatenate([[0], np.cumsum(np.bincount(terms, minlength=n_terms))])
+
+    def lead(self, vector: Vector) -> int:
+        """The place of the heaviest frequent word, or -1."""
+        terms, weights = vector
+        place = self.place[terms]
+        return int(place[np.where(place >= 0, weights, 0).argmax()]) if len(terms) else -1
+
+    def cosines(self, vectors: list[Vector], wanted: int) -> np.ndarray:
+        """One row per vector, for ``BATCH`` vectors at most: the cosine with the example at each
+        position, or 0 for examples of skipped blocks, which are not among the ``wanted`` nearest."""
+        wanted = min(wanted, self.size)
         # always the same shape, so that sums do not depend on how many vectors come together
-        common = np.zeros((self.BATCH, len(self.dense)), np.float32)
+        frequent = np.zeros((self.BATCH, self.blocks.shape[2]), np.float32)
+        found = np.zeros((self.BATCH, *self.blocks.shape[:2]))
         for row, (terms, weights) in enumerate(vectors):
             place = self.place[terms]
-            common[row, place[place >= 0]] = weights[place >= 0]
-        out = common @ self.dense
-        for row, (terms, weights) in enumerate(vectors):
-            rare = self.place[terms] < 0
-            starts, ends = self.starts[terms[rare]], self.starts[terms[rare] + 1]
-            lengths = ends - starts
-            at = np.arange(lengths.sum()) + np.repeat(ends - np.cumsum(lengths), lengths)
-            out[row] += np.bincount(self.rows[at], np.repeat(weights[rare], lengths) * self.weights[at], self.size)
-        return out[:len(vectors)]
+            frequent[row, place[place >= 0]] = weights[place >= 0]
+            terms, weights = terms[place < 0], weights[place < 0]
+            lengths = self.starts[terms + 1] - self.starts[terms]
+            at = np.arange(lengths.sum()) + np.repeat(self.starts[terms + 1] - np.cumsum(lengths), lengths)
+            found[row] = np.bincount(self.rows[at], np.repeat(weights, lengths) * self.weights[at],
+                                     found[row].size).reshape(found[row].shape)
+        bound = found.max(2) + frequent @ self.greatest.T
+        least = np.zeros(self.BATCH)
+        first = min(bound.shape[1], -(-wanted // self.BLOCK) + 2)
+        for row in range(len(vectors)):
+            best = np.argpartition(-bound[row], first - 1)[:first]
+            least[row] = np.partition((found[row, best] + self.blocks[best] @ frequent[row]).ravel(), -wanted)[-wanted]
+        read = bound >= least[:, None] - 1e-5
+        read[len(vectors):] = False
+        for block in np.flatnonzero(read.any(0)):
+            found[:, block] += frequent @ self.blocks[block].T
+        found[~read] = 0
+        return found.reshape(self.BATCH, -1)[:len(vectors), :self.size]
 
 
 @dataclass
 class ToxicityModel:
-    """Labelled examples by distinct vector.  ``documents`` names one example of each.
-
-    ``vectors`` holds their terms and weights as bytes.  The index is built from
-    them where it is first used, in the tasks, and never travels.
-    """
+    """What the labelled examples teach.  The examples are stored in ``folder``, one row per distinct vector;
+    tasks read them there and build the index, so they never pass through the driver."""
 
     vocabulary: np.ndarray  # the hashes of all words that examples hold, in rising order; a word's place is its number
     weights: np.ndarray
     base_rate: float
     plain_rate: float
-    toxic: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    counts: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    documents: list = field(default_factory=list)
-    vectors: list[tuple[bytes, bytes]] = field(default_factory=list)
+    folder: str | None = None
     neighbours: int = 15
+    slope: float = 1.0
+    shift: float = 0.0
 
     @cached_property
-    def index(self) -> CosineIndex | None:
-        vectors = [(np.frombuffer(terms, np.int32), np.frombuffer(weights, np.float32)) for terms, weights in self.vectors]
-        self.vectors = []  # their memory is needed
-        return CosineIndex(vectors, len(self.weights)) if vectors else None
+    def index(self) -> BlockMaxIndex | None:
+        if self.folder is None:
+            return None
+        store, path = open_store(self.folder)
+        rows = pq.read_table(path, filesystem=store).sort_by([("id", "ascending"), ("terms", "ascending")])
+        rows = rows.filter(pc.greater(pc.binary_length(rows["terms"]), 0))
+        if not rows.num_rows:
+            return None
+        vectors = [(np.frombuffer(terms.as_buffer(), np.int32), np.frombuffer(weights.as_buffer(), np.float32))
+                   for terms, weights in zip(rows["terms"], rows["weights"])]
+        index = BlockMaxIndex(vectors, len(self.weights))
+        self.counts, self.toxic = rows["n"].to_numpy()[index.order], rows["t"].to_numpy()[index.order]
+        self.documents = rows["id"].take(index.order).to_pylist()
+        return index
 
     def vector(self, found: Counter) -> Vector:
         """The unit vector of counted words, without those that no example holds."""
@@ -135,12 +178,12 @@ class ToxicityModel:
         return terms, (weights / max(np.sqrt(weights @ weights), 1e-300)).astype(np.float32)
 
     def nearest(self, cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest entries whose counts add up to ``neighbours`` or more, with all
+        """The positions of the nearest entries whose counts add up to ``neighbours`` or more, with all
         ties, nearest first, and their cosines; entries that share no word are not near."""
         k = min(self.neighbours, len(cosines))
         near = np.flatnonzero((cosines >= np.partition(cosines, -k)[-k] - 1e-5) & (cosines > 0))
-        values = np.round(cosines[near].astype(float), 6)
-        order = np.lexsort((near, -values))
+        values = np.round(cosines[near], 6)
+        order = np.lexsort((self.index.order[near], -values))
         near, values = near[order], values[order]
         held = np.cumsum(self.counts[near])
         if len(held) and held[-1] >= self.neighbours:
@@ -148,59 +191,81 @@ class ToxicityModel:
             near, values = near[inside], values[inside]
         return near, values
 
+    def calibrated(self, vote: float) -> float:
+        """The probability that a text with this share of votes is toxic."""
+        return float(1 / (1 + np.exp(-self.slope * log_odds(vote) - self.shift)))
+
     def score(self, texts: list[str | None]) -> list[tuple[float, list]]:
         """The score of each text and the ids of up to three of its nearest examples."""
         out: list[tuple[float, list]] = []
-        for start in range(0, len(texts), CosineIndex.BATCH):
-            found = [words(text) for text in texts[start:start + CosineIndex.BATCH]]
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            found = [words(text) for text in texts[start:start + TEXTS_AT_ONCE]]
             out += [(self.base_rate if f else self.plain_rate, []) for f in found]
-            asked = [i for i, f in enumerate(found) if f]
-            if not asked or not self.index:
+            if not self.index:
                 continue
-            for i, cosines in zip(asked, self.index.cosines([self.vector(found[i]) for i in asked])):
-                near, values = self.nearest(cosines)
-                score = (values @ self.toxic[near] + self.base_rate) / (values @ self.counts[near] + 1)
-                out[start + i] = float(score), [self.documents[e] for e in near[:3]]
+            vectors = {start + i: self.vector(f) for i, f in enumerate(found) if f}
+            asked = sorted(vectors, key=lambda i: self.index.lead(vectors[i]))  # like texts read the same blocks
+            for first in range(0, len(asked), BlockMaxIndex.BATCH):
+                batch = asked[first:first + BlockMaxIndex.BATCH]
+                for i, cosines in zip(batch, self.index.cosines([vectors[i] for i in batch], self.neighbours)):
+                    near, values = self.nearest(cosines)
+                    vote = (values @ self.toxic[near] + self.base_rate) / (values @ self.counts[near] + 1)
+                    out[i] = self.calibrated(vote), [self.documents[e] for e in near[:3]]
         return out
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, id_column: str = "doc_id",
-                 text_column: str = "text", label_column: str = "toxic") -> ToxicityModel:
-    """Learn from about ``max_examples`` labelled documents.
+def log_odds(share: np.ndarray | float) -> np.ndarray | float:
+    share = np.clip(share, 1e-6, 1 - 1e-6)
+    return np.log(share / (1 - share))
 
-    Labels without a document, and documents without a label, teach nothing; a
-    document labelled more than once counts as toxic if any label says so.
-    """
-    spark = documents.sparkSession
-    checkpoint_root(spark)
-    judged = labels.where(F.col(id_column).isNotNull() & F.col(label_column).isNotNull()) \
-        .groupBy(F.col(id_column).alias("id")).agg(F.max(label_column).cast("int").alias("toxic"))
-    chosen = judged.where(in_sample("id", max_examples, judged.count()))
 
-    def count_words(batches):
-        """How many examples, and how many toxic ones, hold each word: partial counts of a few texts at a time."""
-        for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(start, TEXTS_AT_ONCE)
-                held, toxic = Counter(), Counter()
-                for text, label in zip(part["text"].to_pylist(), part["toxic"].to_pylist()):
-                    found = words(text).keys()
-                    held.update(found)
-                    if label:
-                        toxic.update(found)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(held, pa.string()), pa.array(held.values(), pa.int64()),
-                     pa.array([toxic[w] for w in held], pa.int64())], names=["word", "n", "t"])
+def calibrate(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+    """Slope and shift of the log-odds that make votes probabilities, by logistic regression.
 
-    # the sample is bounded by max_examples, so it can go to every task
-    examples = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")) \
-        .join(F.broadcast(chosen), "id").select("id", "toxic", "text").checkpoint()
+    A weak pull towards slope 1 and shift 0 leaves the votes as they are where there are hardly any examples.
+    """
+    inputs = np.stack([log_odds(votes), np.ones(len(votes))], axis=1)
+    plain = np.array([1.0, 0.0])
+
+    def loss(c: np.ndarray) -> float:
+        return np.logaddexp(0, np.where(toxic > 0, -1, 1) * (inputs @ c)).sum() + ((c - plain) ** 2).sum() / 2
+
+    fitted = plain
+    for _ in range(50):
+        share = 1 / (1 + np.exp(-inputs @ fitted))
+        gradient = inputs.T @ (share - toxic) + fitted - plain
+        step = np.linalg.solve((inputs * (share * (1 - share))[:, None]).T @ inputs + np.eye(2), gradient)
+        while loss(fitted - step) > loss(fitted) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        fitted = fitted - step
+    return float(fitted[0]), float(fitted[1])
+
+
+def count_words(batches):
+    """How many examples, and how many toxic ones, hold each word: partial counts of a few texts at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            part = batch.slice(start, TEXTS_AT_ONCE)
+            held, toxic = Counter(), Counter()
+            for text, label in zip(part["text"].to_pylist(), part["toxic"].to_pylist()):
+                found = words(text).keys()
+                held.update(found)
+                if label:
+                    toxic.update(found)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hash_of(held).view(np.int64)), pa.array(held.values(), pa.int64()),
+                 pa.array([toxic[w] for w in held], pa.int64())], names=["word", "n", "t"])
+
+
+def learn(examples: DataFrame) -> ToxicityModel:
+    """Weigh the words of the examples (``id``, ``toxic``, ``text``) and store their vectors."""
+    spark = examples.sparkSession
     total, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not total:
         return ToxicityModel(np.empty(0, np.uint64), np.zeros(0), 0.0, 0.0)
-    per_word = examples.select("toxic", "text").mapInArrow(count_words, "word string, n long, t long").groupBy("word") \
+    per_word = examples.select("toxic", "text").mapInArrow(count_words, "word long, n long, t long").groupBy("word") \
         .agg(F.sum("n").alias("n"), F.sum("t").alias("t")).toArrow()
-    hashes = hash_of(per_word["word"].to_pylist())
+    hashes = per_word["word"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     weights = word_weights(per_word["n"].to_numpy(), per_word["t"].to_numpy(), total, toxic / total)
     model = ToxicityModel(hashes[order], weights[order], toxic / total, toxic / total)
@@ -211,16 +276,35 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 20
         return pd.DataFrame([[part.tobytes() for part in shared.value.vector(words(t))] for t in texts],
                             columns=["terms", "weights"])
 
-    entries = examples.select("id", "toxic", vectorise("text").alias("vector")).groupBy("vector") \
-        .agg(F.count("*").alias("n"), F.sum("toxic").alias("t"), F.min("id").alias("id")).orderBy("id").collect()
+    folder = scratch_dir(spark, "toxicity-examples")
+    examples.select("id", "toxic", vectorise("text").alias("vector")).groupBy("vector") \
+        .agg(F.count("*").alias("n"), F.sum("toxic").alias("t"), F.min("id").alias("id")) \
+        .select("id", "n", "t", "vector.*").write.parquet(folder)
     shared.unpersist()
-    plain = [r for r in entries if not r.vector.terms]
-    entries = [r for r in entries if r.vector.terms]
-    model.plain_rate = float(plain[0].t / plain[0].n) if plain else model.base_rate
-    model.toxic, model.counts = np.array([r.t for r in entries]), np.array([r.n for r in entries])
-    model.documents = [r.id for r in entries]
-    model.vectors = [(bytes(r.vector.terms), bytes(r.vector.weights)) for r in entries]
-    return model
+    plain = spark.read.parquet(folder).where(F.length("terms") == 0).first()
+    return replace(model, folder=folder, plain_rate=plain.t / plain.n if plain else model.base_rate)
+
+
+def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, id_column: str = "doc_id",
+                 text_column: str = "text", label_column: str = "toxic") -> ToxicityModel:
+    """Learn from about ``max_examples`` labelled documents.
+
+    Labels without a document, and documents without a label, teach nothing; a
+    document labelled more than once counts as toxic if any label says so.
+    """
+    checkpoint_root(documents.sparkSession)
+    judged = labels.where(F.col(id_column).isNotNull() & F.col(label_column).isNotNull()) \
+        .groupBy(F.col(id_column).alias("id")).agg(F.max(label_column).cast("int").alias("toxic"))
+    chosen = judged.where(in_sample("id", max_examples, judged.count()))
+
+    # the sample is bounded by max_examples, so it can go to every task
+    examples = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")) \
+        .join(F.broadcast(chosen), "id").select("id", "toxic", "text").checkpoint()
+    aside = F.pmod(F.xxhash64(F.lit("calibration"), "id"), F.lit(4)) == 0
+    judged_by_others = score_toxicity(examples.where(aside), learn(examples.where(~aside))) \
+        .where(F.size("evidence") > 0).select("score", "toxic").toArrow()
+    slope, shift = calibrate(judged_by_others["score"].to_numpy(), judged_by_others["toxic"].to_numpy())
+    return replace(learn(examples), slope=slope, shift=shift)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
