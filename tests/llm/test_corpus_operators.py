@@ -282,12 +282,16 @@ def test_toxicity_neighbours_match_brute_force():
     full[np.arange(700), 196 + np.arange(700) % 4] += 9
     full /= np.linalg.norm(full, axis=1, keepdims=True)
     vectors = [(np.flatnonzero(v).astype(np.int32), v[v > 0]) for v in full]
-    index = toxicity.BlockMaxIndex(vectors[:680], 200)
+
+    def index_of(n):
+        return toxicity.BlockMaxIndex(*map(np.concatenate, zip(*vectors[:n])), np.count_nonzero(full[:n], axis=1), 200)
+
+    index = index_of(680)
     got, want = index.cosines(vectors[680:], 15), (full[680:] @ full[:680].T)[:, index.order]
     assert 0 < index.blocks.shape[2] < 200
     assert np.allclose(np.sort(got)[:, -15:], np.sort(want)[:, -15:], atol=1e-6)
     assert np.allclose(got[got > 0], want[got > 0], atol=1e-6) and (got == 0).mean() > 0.3
-    few = toxicity.BlockMaxIndex(vectors[:3], 200)
+    few = index_of(3)
     assert np.allclose(few.cosines(vectors[3:5], 15), (full[3:5] @ full[:3].T)[:, few.order], atol=1e-6)
 
 

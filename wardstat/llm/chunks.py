@@ -48,7 +48,7 @@ def _runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     return mix((sums[ends] - sums[starts]) * _powers[1, starts])
 
 
-def hash_words(texts: list[str | None], block: int = 1 << 20,
+def hash_words(texts: list[str | None], block: int = 1 << 18,
                fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word of the texts, and how many words each text has.
 

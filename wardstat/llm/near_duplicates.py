@@ -176,6 +176,7 @@ def group_near_duplicates(documents: DataFrame, percent: int = 80, width: int =
 
     def indexed(table: pa.Table, others: pa.Table):
         """Distinct index entries of a chunk's nodes, and how they belong to them."""
+        pa.default_memory_pool().release_unused()  # what the chunk before took
         chosen = set(others["id"].to_pylist()) - {None}
         table = table.filter(pa.array([i in chosen for i in table["id"].to_pylist()], pa.bool_()))
         sets, lengths, entries, owner, first = [], [], [], [], 0

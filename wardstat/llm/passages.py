@@ -65,6 +65,7 @@ def remove_repeated_passages(documents: DataFrame, width: int = 20, id_column: s
     order = [(id_column, "ascending"), (text_column, "ascending")]
 
     def read(table: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+        pa.default_memory_pool().release_unused()  # what the chunk before took
         table = table.take(pc.sort_indices(table, order, null_placement="at_start"))
         return (table, *hash_words(table[text_column].to_pylist()))
 

@@ -80,17 +80,19 @@ class BlockMaxIndex:
     BLOCK = 64
     BATCH = 32
 
-    def __init__(self, vectors: list[Vector], n_terms: int):
-        self.size = len(vectors)
-        terms, weights = (np.concatenate(part) for part in zip(*vectors))
+    def __init__(self, terms: np.ndarray, weights: np.ndarray, lengths: np.ndarray, n_terms: int):
+        """``terms`` and ``weights`` hold the vectors one after the other."""
+        self.size = len(lengths)
         frequent = np.flatnonzero(np.bincount(terms, minlength=n_terms) > self.size / 10)
         self.place = np.full(n_terms, -1, np.int32)
         self.place[frequent] = np.arange(len(frequent))
         #: which vector lies at each position
-        self.order = np.argsort([self.lead(v) for v in vectors], kind="stable")
+        ends = np.cumsum(lengths)
+        self.order = np.argsort([self.lead((terms[end - n:end], weights[end - n:end]))
+                                 for end, n in zip(ends, lengths)], kind="stable")
         position = np.empty(self.size, np.int32)
         position[self.order] = np.arange(self.size)
-        rows = np.repeat(position, [len(t) for t, _ in vectors])
+        rows = np.repeat(position, lengths)
         in_blocks = self.place[terms] >= 0
         blocks = -(-self.size // self.BLOCK)
         self.blocks = np.zeros((blocks * self.BLOCK, len(frequent)), np.float32)
@@ -160,11 +162,13 @@ class ToxicityModel:
         rows = rows.filter(pc.greater(pc.binary_length(rows["terms"]), 0))
         if not rows.num_rows:
             return None
-        vectors = [(np.frombuffer(terms.as_buffer(), np.int32), np.frombuffer(weights.as_buffer(), np.float32))
-                   for terms, weights in zip(rows["terms"], rows["weights"])]
-        index = BlockMaxIndex(vectors, len(self.weights))
+        joined = lambda column, kind: np.frombuffer(b"".join(v.as_buffer() for v in rows[column]), kind)
+        index = BlockMaxIndex(joined("terms", np.int32), joined("weights", np.float32),
+                              pc.binary_length(rows["terms"]).to_numpy() // 4, len(self.weights))
         self.counts, self.toxic = rows["n"].to_numpy()[index.order], rows["t"].to_numpy()[index.order]
         self.documents = rows["id"].take(index.order).to_pylist()
+        del rows
+        pa.default_memory_pool().release_unused()  # the index stays for the whole stage, the table need not
         return index
 
     def vector(self, found: Counter) -> Vector:
@@ -199,11 +203,12 @@ class ToxicityModel:
         """The score of each text and the ids of up to three of its nearest examples."""
         out: list[tuple[float, list]] = []
         for start in range(0, len(texts), TEXTS_AT_ONCE):
-            found = [words(text) for text in texts[start:start + TEXTS_AT_ONCE]]
-            out += [(self.base_rate if f else self.plain_rate, []) for f in found]
-            if not self.index:
-                continue
-            vectors = {start + i: self.vector(f) for i, f in enumerate(found) if f}
+            vectors = {}
+            for i, text in enumerate(texts[start:start + TEXTS_AT_ONCE], start):
+                found = words(text)
+                out.append((self.base_rate if found else self.plain_rate, []))
+                if found and self.index:
+                    vectors[i] = self.vector(found)
             asked = sorted(vectors, key=lambda i: self.index.lead(vectors[i]))  # like texts read the same blocks
             for first in range(0, len(asked), BlockMaxIndex.BATCH):
                 batch = asked[first:first + BlockMaxIndex.BATCH]

@@ -5,7 +5,8 @@ end-of-document id, and cuts them into sequences of fixed length; the last one
 of a task is padded with that id.  A keyed Feistel network permutes the
 sequence numbers; numbers that leave their range walk on through the network
 until they are back in it, so the order is one permutation of exactly that
-range, the same for every run with the same key.  Shards take equal parts of
+range.  It is the same for every run that reads the same table in the same
+partitions with the same key.  Shards take equal parts of
 the permuted range and store their sequences back to back, so the sequence at
 any slot is found by arithmetic and training can stop and resume anywhere.
 
