@@ -158,17 +158,18 @@ class ToxicityModel:
         if self.folder is None:
             return None
         store, path = open_store(self.folder)
-        rows = pq.read_table(path, filesystem=store).sort_by([("id", "ascending"), ("terms", "ascending")])
-        rows = rows.filter(pc.greater(pc.binary_length(rows["terms"]), 0))
+        rows = pq.read_table(path, filesystem=store, filters=pc.field("terms") != b"")
+        rows = rows.sort_by([("id", "ascending"), ("terms", "ascending")])
         if not rows.num_rows:
             return None
         joined = lambda column, kind: np.frombuffer(b"".join(v.as_buffer() for v in rows[column]), kind)
-        index = BlockMaxIndex(joined("terms", np.int32), joined("weights", np.float32),
-                              pc.binary_length(rows["terms"]).to_numpy() // 4, len(self.weights))
+        terms, weights = joined("terms", np.int32), joined("weights", np.float32)
+        lengths = pc.binary_length(rows["terms"]).to_numpy() // 4
+        rows = rows.select(["id", "n", "t"])
+        pa.default_memory_pool().release_unused()  # the vectors need not be held twice while the index is built
+        index = BlockMaxIndex(terms, weights, lengths, len(self.weights))
         self.counts, self.toxic = rows["n"].to_numpy()[index.order], rows["t"].to_numpy()[index.order]
         self.documents = rows["id"].take(index.order).to_pylist()
-        del rows
-        pa.default_memory_pool().release_unused()  # the index stays for the whole stage, the table need not
         return index
 
     def vector(self, found: Counter) -> Vector:
