@@ -106,6 +106,18 @@ def test_whitening_without_variance_has_no_components(spark):
         assert whitening.whiten(whole_vectors(rows)).count() == 0
 
 
+def slow_hard_negatives(x, labels, step):
+    v, out = np.floor(x * 256), []
+    for a in range(0, len(x), step):
+        scores = (v @ v[a]).astype(int)
+        order = [i for i in sorted(range(len(x)), key=lambda i: (-scores[i], i)) if i != a]
+        for p in [i for i in order if labels[i] == labels[a]][:5]:
+            fits = [i for i in order if labels[i] != labels[a]
+                    and 80 * scores[p] <= 100 * scores[i] <= 100 * scores[p]][:5]
+            out += [(a, p, rank, i, scores[p], scores[i]) for rank, i in enumerate(fits, 1)]
+    return out
+
+
 def test_hard_negatives_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(hard_negatives, "BLOCK_ROWS", 30)
     monkeypatch.setattr(hard_negatives, "BLOCK_ANCHORS", 7)
@@ -117,20 +129,28 @@ def test_hard_negatives_match_brute_force(spark, monkeypatch):
     rows = [(i, v.tolist(), int(k)) for i, (v, k) in enumerate(zip(x, labels))]
     df = spark.createDataFrame(rows + ODD_VECTORS + [(906, [1.0] * 6, None), (None, [1.0] * 6, 1)],
                                "vec_id long, embedding array<double>, label int")
-    v, want = np.floor(x * 256), []
-    for a in range(0, 500, 25):
-        scores = (v @ v[a]).astype(int)
-        order = [i for i in sorted(range(500), key=lambda i: (-scores[i], i)) if i != a]
-        for p in [i for i in order if labels[i] == labels[a]][:5]:
-            fits = [i for i in order if labels[i] != labels[a]
-                    and 80 * scores[p] <= 100 * scores[i] <= 100 * scores[p]][:5]
-            want += [(a, p, rank, i, scores[p], scores[i]) for rank, i in enumerate(fits, 1)]
+    want = slow_hard_negatives(x, labels, 25)
     vectors = whole_vectors(df, scale=256, label_column="label")
     got = hard_negatives.mine_hard_negatives(vectors, vectors.where("id % 25 = 0")).collect()
     assert sorted(map(tuple, got)) == sorted(want)
     assert hard_negatives.mine_hard_negatives(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_hard_negatives_are_whole_over_many_partitions(spark):
+    rng = np.random.default_rng(8)
+    x, labels = rng.normal(size=(300, 4)), rng.integers(0, 3, 300)
+    df = spark.createDataFrame([(i, v.tolist(), int(k)) for i, (v, k) in enumerate(zip(x, labels))],
+                               "vec_id long, embedding array<double>, label int")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else so few rows are joined in one partition
+    try:
+        vectors = whole_vectors(df, scale=256, label_column="label")
+        got = hard_negatives.mine_hard_negatives(vectors, vectors.where("id % 30 = 0")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert sorted(map(tuple, got)) == sorted(slow_hard_negatives(x, labels, 30))
+
+
 def test_subtrees_outside_the_annulus_are_left_out():
     rng = np.random.default_rng(7)
     rows = np.repeat(rng.normal(size=(20, 5)) * 50, 30, axis=0) + rng.normal(size=(600, 5))

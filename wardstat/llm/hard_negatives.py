@@ -156,7 +156,8 @@ def _placed(rows: DataFrame, tree: HyperplaneTree) -> tuple[DataFrame, dict[int,
     stored = rows.mapInArrow(place, _with_longs(rows, "leaf")).checkpoint()
     blocks = {r.leaf: -(-r["count"] // BLOCK_ROWS) for r in stored.groupBy("leaf").count().collect()}
     many = F.create_map(*(F.lit(x) for pair in blocks.items() for x in pair)) if blocks else F.lit(None)
-    return stored.withColumn("block", F.pmod(F.xxhash64("id", "v"), many[F.col("leaf")]) if blocks else F.lit(0)), blocks
+    block = F.pmod(F.xxhash64("id", "v"), many[F.col("leaf")]) if blocks else F.lit(0)
+    return stored.withColumn("block", block.cast("long")), blocks
 
 
 def _best(scores: np.ndarray, ids: np.ndarray, wanted: np.ndarray, k: int) -> np.ndarray:
@@ -187,10 +188,11 @@ def _search(anchors: DataFrame, placed: DataFrame, blocks: dict[int, int], tree:
                     yield part.take(pa.array(rows)).append_column("leaf", pa.array(np.full(len(rows), leaf))) \
                         .append_column("block", pa.array(np.full(len(rows), block)))
 
-    slices = -(-anchors.count() // BLOCK_ANCHORS)
+    # the keys of both sides must have the same types: equal numbers of other types go to other partitions
+    slices = max(1, -(-anchors.count() // BLOCK_ANCHORS))
     routed = anchors.mapInArrow(route, _with_longs(anchors, "leaf", "block")) \
-        .withColumn("slice", F.pmod(F.xxhash64("id"), F.lit(max(slices, 1))))
-    every = placed.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(max(slices, 1) - 1))))
+        .withColumn("slice", F.pmod(F.xxhash64("id"), F.lit(slices)).cast("long"))
+    every = placed.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1)).cast("array<long>")))
 
     def meet(asked: pa.Table, rows: pa.Table) -> pa.Table:
         out = []
