@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -295,6 +296,19 @@ def test_toxicity_neighbours_match_brute_force():
     assert np.allclose(few.cosines(vectors[3:5], 15), (full[3:5] @ full[:3].T)[:, few.order], atol=1e-6)
 
 
+def test_building_the_toxicity_index_takes_little_more_memory_than_the_index():
+    rng = np.random.default_rng(4)
+    terms = (np.arange(50) * 100 + rng.integers(0, 100, (20_000, 50))).astype(np.int32).ravel()
+    weights, lengths = rng.random(len(terms), np.float32), np.full(20_000, 50)
+    tracemalloc.start()
+    try:
+        index = toxicity.BlockMaxIndex(terms, weights, lengths, 5_000)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(index.rows) == len(terms) and peak < 1.7 * (index.rows.nbytes + index.weights.nbytes)
+
+
 def test_calibrated_votes_are_probabilities():
     rng = np.random.default_rng(5)
     votes = rng.uniform(0.01, 0.99, 20_000)

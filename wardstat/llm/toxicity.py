@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -32,6 +32,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import xxhash
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,30 +80,45 @@ class BlockMaxIndex:
 
     BLOCK = 64
     BATCH = 32
+    PART = 1000
 
     def __init__(self, terms: np.ndarray, weights: np.ndarray, lengths: np.ndarray, n_terms: int):
         """``terms`` and ``weights`` hold the vectors one after the other."""
         self.size = len(lengths)
-        frequent = np.flatnonzero(np.bincount(terms, minlength=n_terms) > self.size / 10)
+        ends = np.cumsum(lengths)
+        starts = ends - lengths
+        # a few vectors at a time, so that building takes hardly more memory than the index itself
+        parts = [(slice(first, first + self.PART), slice(starts[first], ends[first:first + self.PART][-1]))
+                 for first in range(0, self.size, self.PART)]
+        held = np.zeros(n_terms, np.int64)
+        for _, entries in parts:
+            held += np.bincount(terms[entries], minlength=n_terms)
+        frequent = np.flatnonzero(held > self.size / 10)
         self.place = np.full(n_terms, -1, np.int32)
         self.place[frequent] = np.arange(len(frequent))
         #: which vector lies at each position
-        ends = np.cumsum(lengths)
-        self.order = np.argsort([self.lead((terms[end - n:end], weights[end - n:end]))
-                                 for end, n in zip(ends, lengths)], kind="stable")
+        self.order = np.argsort([self.lead((terms[start:end], weights[start:end]))
+                                 for start, end in zip(starts, ends)], kind="stable")
         position = np.empty(self.size, np.int32)
         position[self.order] = np.arange(self.size)
-        rows = np.repeat(position, lengths)
-        in_blocks = self.place[terms] >= 0
         blocks = -(-self.size // self.BLOCK)
         self.blocks = np.zeros((blocks * self.BLOCK, len(frequent)), np.float32)
-        self.blocks[rows[in_blocks], self.place[terms[in_blocks]]] = weights[in_blocks]
+        held[frequent] = 0
+        self.starts = np.concatenate([[0], np.cumsum(held)])
+        self.rows, self.weights = np.empty(self.starts[-1], np.int32), np.empty(self.starts[-1], np.float32)
+        free = self.starts[:-1].copy()  # the next free entry of each word's list
+        for vectors, entries in parts:
+            of, weight, row = terms[entries], weights[entries], np.repeat(position[vectors], lengths[vectors])
+            in_blocks = self.place[of] >= 0
+            self.blocks[row[in_blocks], self.place[of[in_blocks]]] = weight[in_blocks]
+            by_term = np.flatnonzero(~in_blocks)
+            by_term = by_term[np.argsort(of[by_term], kind="stable")]
+            found, first, counts = np.unique(of[by_term], return_index=True, return_counts=True)
+            at = np.arange(len(by_term)) + np.repeat(free[found] - first, counts)
+            self.rows[at], self.weights[at] = row[by_term], weight[by_term]
+            free[found] += counts
         self.blocks = self.blocks.reshape(blocks, self.BLOCK, len(frequent))
         self.greatest = self.blocks.max(1)
-        terms, rows, weights = terms[~in_blocks], rows[~in_blocks], weights[~in_blocks]
-        by_term = np.argsort(terms, kind="stable")
-        self.rows, self.weights = rows[by_term], weights[by_term]
-        self.starts = np.concatenate([[0], np.cumsum(np.bincount(terms, minlength=n_terms))])
 
     def lead(self, vector: Vector) -> int:
         """The place of the heaviest frequent word, or -1."""
@@ -141,7 +157,7 @@ class BlockMaxIndex:
 
 @dataclass
 class ToxicityModel:
-    """What the labelled examples teach.  The examples are stored in ``folder``, one row per distinct vector;
+    """What the labelled examples teach.  The examples are stored in ``folder``, one row per distinct vector, by id;
     tasks read them there and build the index, so they never pass through the driver."""
 
     vocabulary: np.ndarray  # the hashes of all words that examples hold, in rising order; a word's place is its number
@@ -158,15 +174,26 @@ class ToxicityModel:
         if self.folder is None:
             return None
         store, path = open_store(self.folder)
-        rows = pq.read_table(path, filesystem=store, filters=pc.field("terms") != b"")
-        rows = rows.sort_by([("id", "ascending"), ("terms", "ascending")])
+        files = sorted(f.path for f in store.get_file_info(FileSelector(path)) if f.path.endswith(".parquet"))
+
+        def read(*columns: str) -> Iterator[pa.RecordBatch]:
+            for file in files:
+                with store.open_input_file(file) as source:
+                    yield from pq.ParquetFile(source, buffer_size=1 << 20, pre_buffer=False) \
+                        .iter_batches(BlockMaxIndex.PART, columns=columns, use_threads=False)
+
+        rows = pa.Table.from_batches(read("id", "n", "t", "size"))
+        rows = rows.filter(pc.field("size") > 0)
         if not rows.num_rows:
             return None
-        joined = lambda column, kind: np.frombuffer(b"".join(v.as_buffer() for v in rows[column]), kind)
-        terms, weights = joined("terms", np.int32), joined("weights", np.float32)
-        lengths = pc.binary_length(rows["terms"]).to_numpy() // 4
-        rows = rows.select(["id", "n", "t"])
-        pa.default_memory_pool().release_unused()  # the vectors need not be held twice while the index is built
+        lengths, end = rows["size"].to_numpy(), 0
+        terms, weights = np.empty(lengths.sum(), np.int32), np.empty(lengths.sum(), np.float32)
+        for batch in read("terms", "weights"):  # the vectors are never held twice
+            for vector in zip(batch["terms"], batch["weights"]):
+                start, end = end, end + len(vector[0].as_buffer()) // 4
+                terms[start:end] = np.frombuffer(vector[0].as_buffer(), np.int32)
+                weights[start:end] = np.frombuffer(vector[1].as_buffer(), np.float32)
+        pa.default_memory_pool().release_unused()
         index = BlockMaxIndex(terms, weights, lengths, len(self.weights))
         self.counts, self.toxic = rows["n"].to_numpy()[index.order], rows["t"].to_numpy()[index.order]
         self.documents = rows["id"].take(index.order).to_pylist()
@@ -285,7 +312,8 @@ def learn(examples: DataFrame) -> ToxicityModel:
     folder = scratch_dir(spark, "toxicity-examples")
     examples.select("id", "toxic", vectorise("text").alias("vector")).groupBy("vector") \
         .agg(F.count("*").alias("n"), F.sum("toxic").alias("t"), F.min("id").alias("id")) \
-        .select("id", "n", "t", "vector.*").write.parquet(folder)
+        .select("id", "n", "t", "vector.*", (F.length("vector.terms") / 4).cast("long").alias("size")) \
+        .orderBy("id", "terms").write.parquet(folder)
     shared.unpersist()
     plain = spark.read.parquet(folder).where(F.length("terms") == 0).first()
     return replace(model, folder=folder, plain_rate=plain.t / plain.n if plain else model.base_rate)
