@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import tracemalloc
 import zlib
 
@@ -78,6 +79,28 @@ def test_near_duplicates_match_brute_force(spark, documents, rows, width, percen
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_groups(rows, width, percent)
 
 
+def test_grouping_near_duplicates_leaves_no_texts_in_shuffle_files(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().iterator()
+        found = {}
+        while files.hasNext():
+            file = files.next()
+            if file.getName().startswith("shuffle_"):
+                found[file.getName()] = file.length()
+        return found
+
+    df = spark.createDataFrame([(i, " ".join(words(100 + i // 2, 2000))) for i in range(200)], "doc_id long, text string")
+    before = shuffled()
+    groups = near_duplicates.group_near_duplicates(df, 90, 3, chunk_bytes=300_000)
+    for _ in range(20):  # files are removed in the background
+        left = sum(size for name, size in shuffled().items() if name not in before)
+        if left < 200_000:
+            break
+        time.sleep(0.5)
+    assert left < 200_000
+    assert all(r.component_id == r.doc_id // 2 * 2 for r in groups.collect())
+
+
 def test_chain_of_near_duplicates_is_one_group(spark):
     base = words(7, 100)
     chain = [(i, " ".join(["new"] * 0 + [f"x{k}" for k in range(2 * i)] + base[2 * i:])) for i in range(12)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstat.session import checkpoint_root
+from wardstat.session import checkpoint_root, checkpointed
 
 LINKS_PER_TASK = 1 << 20  # links are two numbers each, so tables of them need far fewer tasks than texts
 
@@ -19,8 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     gathered in one place: only minima are aggregated and joined back.
     """
     checkpoint_root(links.sparkSession)
-    edges = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")) \
-        .distinct().checkpoint()
+    edges = checkpointed(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+                         .distinct())
     before, now = None, _fingerprint(edges)
     while now != before and now[0]:
         tasks = now[0] // LINKS_PER_TASK + 1
@@ -29,9 +29,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = both.groupBy("u").agg(F.min("v").alias("m")).select(F.col("u").alias("v"), F.least("u", "m").alias("m"))
         upper = edges.join(least, "v").select("u", F.col("m").alias("v")).coalesce(tasks)
         least = upper.groupBy("u").agg(F.min("v").alias("m"))
-        edges = upper.join(least, "u").select("v", "m").unionByName(least.select(F.col("u").alias("v"), "m")) \
-            .where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v")) \
-            .coalesce(tasks).distinct().coalesce(tasks).checkpoint()
+        edges = checkpointed(
+            upper.join(least, "u").select("v", "m").unionByName(least.select(F.col("u").alias("v"), "m"))
+            .where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+            .coalesce(tasks).distinct().coalesce(tasks))
         before, now = now, _fingerprint(edges)
     smallest = edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
     return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(smallest)
@@ -39,7 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def extend_components(components: DataFrame, links: DataFrame) -> DataFrame:
     """The components when ``links`` are added to what connected them so far."""
-    links = links.select("a", "b").checkpoint()
+    links = checkpointed(links.select("a", "b"))
     if links.isEmpty():
         return components
     return connected_components(components.select(F.col("id").alias("a"), F.col("component").alias("b"))

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from wardstat.llm.chunks import KEYS, answer_keys, hash_windows, hash_words, in_chunks, mix, read_answers, send_keys
 from wardstat.llm.components import LINKS_PER_TASK, connected_components, extend_components
-from wardstat.session import checkpoint_root
+from wardstat.session import checkpoint_root, checkpointed
 
 REPEATED, BINS = 2, 256
 
@@ -166,7 +166,7 @@ def group_near_duplicates(documents: DataFrame, percent: int = 80, width: int =
                     [part["id"], part["_chunk"], pa.array(sizes), *map(pa.array, sums)],
                     names=["id", "chunk", "n_shingles", "x", "y"])
 
-    known = rows.mapInArrow(digest, f"id {id_type}, chunk int, n_shingles long, x long, y long").checkpoint()
+    known = checkpointed(rows.mapInArrow(digest, f"id {id_type}, chunk int, n_shingles long, x long, y long"))
     same = ["n_shingles", "x", "y"]
     classes = known.where("n_shingles > 0").groupBy(*same).agg(F.min(F.struct("id", "chunk")).alias("first"))
     sizes = {r.n_shingles: r["count"] for r in classes.groupBy("n_shingles").count().collect()}
@@ -222,9 +222,8 @@ def group_near_duplicates(documents: DataFrame, percent: int = 80, width: int =
     chunks = rows.groupBy("_chunk")
     answers = answer_keys(chunks.cogroup(nodes.groupBy("chunk")).applyInArrow(send, KEYS), "<u4", _is_shared)
     told = nodes.unionByName(answers, allowMissingColumns=True)
-    found = chunks.cogroup(told.groupBy("chunk")) \
-        .applyInArrow(candidates, f"id {id_type}, n long, entries array<long>, sketch binary, parity array<long>, "
-                                  "shingles binary").checkpoint()
+    found = checkpointed(chunks.cogroup(told.groupBy("chunk")).applyInArrow(
+        candidates, f"id {id_type}, n long, entries array<long>, sketch binary, parity array<long>, shingles binary"))
 
     linked = _groups(found, percent)
     members = known.join(classes.select(*same, F.col("first.id").alias("class_id")), same, "left")
@@ -244,8 +243,8 @@ def _groups(found: DataFrame, percent: int) -> DataFrame:
     """
     entries = found.select("id", "n", F.explode("entries").alias("entry"))
     leaders = entries.groupBy("entry").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last")
-    stars = entries.join(leaders, "entry").where("a < id").groupBy("a", F.col("id").alias("b")) \
-        .agg(F.count("*").alias("shared")).checkpoint()
+    stars = checkpointed(entries.join(leaders, "entry").where("a < id").groupBy("a", F.col("id").alias("b"))
+                         .agg(F.count("*").alias("shared")))
     stars = stars.coalesce(stars.count() // LINKS_PER_TASK + 1)
     nearest = stars.groupBy("b").agg(F.max(F.struct("shared", "a")).alias("best")).select("best.a", "b")
     groups = connected_components(_verified(nearest, found, percent))
