@@ -298,6 +298,11 @@ def test_toxicity_learns_words_of_few_toxic_texts(spark):
     assert all((r.score >= 0.3) == (r.doc_id % 2 == 0) for r in scored)
 
 
+def test_words_are_the_same_in_ascii_and_other_texts():
+    text = "".join(f"Ab{chr(c)}cD " for c in range(128))
+    assert toxicity.words(text) + toxicity.words("é") == toxicity.words(text + "é")
+
+
 def test_toxicity_neighbours_match_brute_force():
     """Invented vectors of four kinds, so that blocks of other kinds can be skipped."""
     rng = np.random.default_rng(3)

@@ -41,6 +41,7 @@ from wardstat.llm.labelled import in_sample
 from wardstat.session import checkpoint_root, scratch_dir
 
 LETTERS = re.compile(r"[^\W\d_]+")
+PLAIN = {c: chr(c).lower() if chr(c).isalpha() else " " for c in range(128)}
 TEXTS_AT_ONCE = 500
 
 Vector = tuple[np.ndarray, np.ndarray]  # term numbers in rising order, and their weights
@@ -48,7 +49,9 @@ Vector = tuple[np.ndarray, np.ndarray]  # term numbers in rising order, and thei
 
 def words(text: str | None) -> Counter:
     """How often each word occurs in the text."""
-    return Counter(LETTERS.findall((text or "").lower()))
+    text = text or ""
+    # the same words, but faster where all characters are ASCII
+    return Counter(text.translate(PLAIN).split() if text.isascii() else LETTERS.findall(text.lower()))
 
 
 def hash_of(found: Collection[str]) -> np.ndarray:
@@ -79,6 +82,7 @@ class BlockMaxIndex:
     """
 
     BLOCK = 64
+    AT_ONCE = 16  # blocks read together
     BATCH = 32
     PART = 1000
 
@@ -105,7 +109,9 @@ class BlockMaxIndex:
         self.blocks = np.zeros((blocks * self.BLOCK, len(frequent)), np.float32)
         held[frequent] = 0
         self.starts = np.concatenate([[0], np.cumsum(held)])
-        self.rows, self.weights = np.empty(self.starts[-1], np.int32), np.empty(self.starts[-1], np.float32)
+        # position and weight lie side by side, so that a list is read in one piece
+        self.lists = np.empty(self.starts[-1], np.int64)
+        self.rows, self.weights = self.lists.view(np.int32)[::2], self.lists.view(np.float32)[1::2]
         free = self.starts[:-1].copy()  # the next free entry of each word's list
         for vectors, entries in parts:
             of, weight, row = terms[entries], weights[entries], np.repeat(position[vectors], lengths[vectors])
@@ -135,12 +141,15 @@ class BlockMaxIndex:
         found = np.zeros((self.BATCH, *self.blocks.shape[:2]))
         for row, (terms, weights) in enumerate(vectors):
             place = self.place[terms]
-            frequent[row, place[place >= 0]] = weights[place >= 0]
-            terms, weights = terms[place < 0], weights[place < 0]
-            lengths = self.starts[terms + 1] - self.starts[terms]
-            at = np.arange(lengths.sum()) + np.repeat(self.starts[terms + 1] - np.cumsum(lengths), lengths)
-            found[row] = np.bincount(self.rows[at], np.repeat(weights, lengths) * self.weights[at],
-                                     found[row].size).reshape(found[row].shape)
+            listed = place < 0
+            frequent[row, place[~listed]] = weights[~listed]
+            terms, weights = terms[listed], weights[listed]
+            if len(terms):
+                starts, ends = self.starts[terms], self.starts[terms + 1]
+                lists = np.concatenate([self.lists[start:end] for start, end in zip(starts.tolist(), ends.tolist())])
+                products = np.repeat(weights, ends - starts)
+                products *= lists.view(np.float32)[1::2]
+                found[row] = np.bincount(lists.view(np.int32)[::2], products, found[row].size).reshape(found[row].shape)
         bound = found.max(2) + frequent @ self.greatest.T
         least = np.zeros(self.BATCH)
         first = min(bound.shape[1], -(-wanted // self.BLOCK) + 2)
@@ -149,8 +158,11 @@ class BlockMaxIndex:
             least[row] = np.partition((found[row, best] + self.blocks[best] @ frequent[row]).ravel(), -wanted)[-wanted]
         read = bound >= least[:, None] - 1e-5
         read[len(vectors):] = False
-        for block in np.flatnonzero(read.any(0)):
-            found[:, block] += frequent @ self.blocks[block].T
+        for start in range(0, len(self.blocks), self.AT_ONCE):
+            part = slice(start, start + self.AT_ONCE)
+            if read[:, part].any():
+                blocks = self.blocks[part].reshape(-1, len(frequent[0]))
+                found[:, part] += (blocks @ frequent.T).T.reshape(self.BATCH, -1, self.BLOCK)
         found[~read] = 0
         return found.reshape(self.BATCH, -1)[:len(vectors), :self.size]
 
@@ -202,10 +214,11 @@ class ToxicityModel:
     def vector(self, found: Counter) -> Vector:
         """The unit vector of counted words, without those that no example holds."""
         hashes = hash_of(found)
+        order = np.argsort(hashes)  # hashes in rising order are looked up faster
+        hashes = hashes[order]
         terms = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1).astype(np.int32)
-        terms[self.vocabulary[terms] != hashes] = -1
-        order = np.argsort(terms)[np.count_nonzero(terms < 0):]
-        terms = terms[order]
+        known = self.vocabulary[terms] == hashes
+        terms, order = terms[known], order[known]
         weights = (1 + np.log(np.fromiter(found.values(), float, len(found))[order])) * self.weights[terms]
         return terms, (weights / max(np.sqrt(weights @ weights), 1e-300)).astype(np.float32)
 
@@ -213,7 +226,12 @@ class ToxicityModel:
         """The positions of the nearest entries whose counts add up to ``neighbours`` or more, with all
         ties, nearest first, and their cosines; entries that share no word are not near."""
         k = min(self.neighbours, len(cosines))
-        near = np.flatnonzero((cosines >= np.partition(cosines, -k)[-k] - 1e-5) & (cosines > 0))
+        # as many groups of entries have a greatest cosine of this or more, so the nearest have too
+        groups = np.maximum.reduceat(cosines, np.arange(0, len(cosines), BlockMaxIndex.BLOCK))
+        least = np.partition(groups, -k)[-k] if k <= len(groups) else 0
+        near = np.flatnonzero((cosines >= least - 1e-5) & (cosines > 0))
+        if len(near) > k:
+            near = near[cosines[near] >= np.partition(cosines[near], -k)[-k] - 1e-5]
         values = np.round(cosines[near], 6)
         order = np.lexsort((self.index.order[near], -values))
         near, values = near[order], values[order]
