@@ -344,3 +344,18 @@ def test_calibrated_votes_are_probabilities():
     slope, shift = toxicity.calibrate(votes, (rng.random(len(votes)) < truth).astype(int))
     assert abs(slope - 2) < 0.1 and abs(shift + 1) < 0.1
     assert toxicity.calibrate(np.zeros(0), np.zeros(0)) == (1, 0)
+
+
+def test_rare_characters_do_not_slow_down_decoding():
+    sampler = subwords.SubwordSampler(PIECES)
+
+    def seconds(text):
+        ids, taken = sampler.encode([text], np.array([1]))[0], []
+        for _ in range(7):
+            start = time.perf_counter()
+            assert sampler.decode(ids) == text
+            taken.append(time.perf_counter() - start)
+        return min(taken)
+
+    plain = "the patient was seen again after two weeks " * 5000
+    assert seconds(plain + "\U00013000") < 1.7 * seconds(plain)

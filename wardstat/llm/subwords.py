@@ -50,14 +50,17 @@ class SubwordSampler:
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         self.seed, self.size = seed, model.get_piece_size()
         plain = [i for i in range(self.size) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
-        self.texts = [""] * self.size
         self.byte_ids = {int(model.id_to_piece(i)[3:5], 16): i for i in range(self.size) if model.is_byte(i)}
+        self.content = [b""] * self.size  # what each piece stands for in UTF-8
+        for byte, i in self.byte_ids.items():
+            self.content[i] = bytes([byte])
         self.rare = -sharpness * math.log(self.size)  # of each byte of a character without a piece
         # pieces as a tree of characters: a step is (node, character), its target holds a piece or -1
         steps: dict[tuple[int, int], int] = {}
         piece, weight = [-1], [0.0]
         for rank, i in enumerate(plain):
-            text = self.texts[i] = model.id_to_piece(i).replace(MARK, " ")
+            text = model.id_to_piece(i).replace(MARK, " ")
+            self.content[i] = text.encode()
             if "\n" in text or " " in text.lstrip(" "):
                 raise ValueError("the vocabulary has pieces that span words")
             node = 0
@@ -181,13 +184,7 @@ class SubwordSampler:
         """The text of piece ids."""
         if ids is None or not len(ids):
             return None if ids is None else ""
-        ids = np.asarray(ids)
-        least, most = min(self.byte_ids.values()), max(self.byte_ids.values())
-        if not ((ids >= least) & (ids <= most)).any():
-            return "".join(map(self.texts.__getitem__, ids.tolist()))[1:]
-        values = {i: bytes([b]) for b, i in self.byte_ids.items()}
-        return b"".join(values.get(i) or self.texts[i].encode() for i in ids.tolist()) \
-            .decode("utf-8", "surrogatepass")[1:]
+        return b"".join(map(self.content.__getitem__, np.asarray(ids).tolist())).decode("utf-8", "surrogatepass")[1:]
 
 
 def segment_documents(documents: DataFrame, sampler: SubwordSampler, id_column: str = "doc_id",
