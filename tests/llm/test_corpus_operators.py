@@ -101,6 +101,16 @@ def test_grouping_near_duplicates_leaves_no_texts_in_shuffle_files(spark):
     assert all(r.component_id == r.doc_id // 2 * 2 for r in groups.collect())
 
 
+def test_unconnected_nodes_meet_once_however_many_entries_they_share(spark):
+    entries = np.arange(40)
+    samples = near_duplicates._samples(entries, np.zeros(40, int), 1).to_pylist()[0]
+    found = spark.createDataFrame([(i, 100, entries.tolist(), samples, [0] * 4) for i in range(6)],
+                                  "id long, n long, entries array<long>, samples array<long>, parity array<long>")
+    groups = spark.createDataFrame([(i, 0) for i in range(4)], "id long, component long")
+    pairs = [(r.a, r.b) for r in near_duplicates._apart(found, groups, 80).collect()]
+    assert sorted(pairs) == sorted([(i, j) for i in range(4) for j in (4, 5)] + [(4, 5)])
+
+
 def test_chain_of_near_duplicates_is_one_group(spark):
     base = words(7, 100)
     chain = [(i, " ".join(["new"] * 0 + [f"x{k}" for k in range(2 * i)] + base[2 * i:])) for i in range(12)]

@@ -34,7 +34,7 @@ from wardstat.llm.chunks import KEYS, answer_keys, hash_windows, hash_words, in_
 from wardstat.llm.components import LINKS_PER_TASK, connected_components, extend_components
 from wardstat.session import checkpoint_root, checkpointed
 
-REPEATED, BINS = 2, 256
+REPEATED, BINS, SAMPLES = 2, 256, 16
 
 
 def shingle_sets(texts: list[str | None], width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -137,6 +137,14 @@ class SizeBands:
         return np.concatenate([s for s, _ in out]), np.concatenate([w for _, w in out])
 
 
+def _samples(entries: np.ndarray, rows: np.ndarray, n_rows: int) -> pa.ListArray:
+    """The smallest entry of each residue modulo ``SAMPLES`` that a row has, or null."""
+    none = np.iinfo(np.int64).max
+    least = np.full(n_rows * SAMPLES, none)
+    np.minimum.at(least, rows * SAMPLES + entries % SAMPLES, entries)
+    return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * SAMPLES, pa.array(least, mask=least == none))
+
+
 def _is_shared(starts, run, chunks, flags) -> np.ndarray:
     """Entries that more than one document has."""
     return ((np.diff(starts, append=len(run)) > 1) | (np.maximum.reduceat(flags, starts) == REPEATED))[run]
@@ -215,6 +223,7 @@ def group_near_duplicates(documents: DataFrame, percent: int = 80, width: int =
         return pa.table({
             "id": ids.take(pa.array(some)), "n": pa.array(lengths[some]),
             "entries": pa.array([entries[bounds[i]:bounds[i + 1]] for i in some], pa.list_(pa.int64())),
+            "samples": _samples(entries, np.searchsorted(some, owner), len(some)),
             "sketch": pa.array([np.minimum(x, 255).astype(np.uint8).tobytes() for x in bins], pa.binary()),
             "parity": pa.array([np.packbits(x & 1).view(np.int64) for x in bins], pa.list_(pa.int64())),
             "shingles": pa.array([x.tobytes() for x in own], pa.binary())})
@@ -223,7 +232,8 @@ def group_near_duplicates(documents: DataFrame, percent: int = 80, width: int =
     answers = answer_keys(chunks.cogroup(nodes.groupBy("chunk")).applyInArrow(send, KEYS), "<u4", _is_shared)
     told = nodes.unionByName(answers, allowMissingColumns=True)
     found = checkpointed(chunks.cogroup(told.groupBy("chunk")).applyInArrow(
-        candidates, f"id {id_type}, n long, entries array<long>, sketch binary, parity array<long>, shingles binary"))
+        candidates, f"id {id_type}, n long, entries array<long>, samples array<long>, sketch binary, "
+                    "parity array<long>, shingles binary"))
 
     linked = _groups(found, percent)
     members = known.join(classes.select(*same, F.col("first.id").alias("class_id")), same, "left")
@@ -253,20 +263,33 @@ def _groups(found: DataFrame, percent: int) -> DataFrame:
         .where("in_a IS NULL OR in_b IS NULL OR in_a <> in_b").select("a", "b").join(nearest, ["a", "b"], "left_anti")
     groups = extend_components(groups, _verified(apart, found, percent))
 
+    rest = _apart(found, groups, percent).distinct().join(stars, ["a", "b"], "left_anti")
+    return extend_components(groups, _verified(rest, found, percent))
+
+
+def _apart(found: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """The pairs of nodes that share an entry, are not connected yet and may link."""
+    entries = found.select("id", "n", F.explode("entries").alias("entry"))
     named = entries.join(groups, "id", "left") \
         .select("entry", "id", "n", F.coalesce("component", "id").alias("component"))
-    mixed = named.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-        .where("low < high").select("entry")
-    left = named.join(mixed, "entry").join(found.select("id", "parity"), "id")
-    right = left.select("entry", *(F.col(c).alias(f"{c}_2") for c in ("id", "n", "component", "parity")))
+    # in an entry, all nodes outside its largest component meet all others; those inside need not meet each other
+    mixed = named.groupBy("entry", "component").count().groupBy("entry") \
+        .agg(F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("components")) \
+        .where("components > 1").select("entry", F.col("largest.component").alias("main"))
+    both = named.join(mixed, "entry").join(found.select("id", "samples", "parity"), "id")
+    left = both.where("component <> main")
+    right = both.select("entry", *(F.col(c).alias(f"{c}_2") for c in ("id", "n", "component", "samples", "parity")))
+    # two nodes often share many entries; they meet at the first one that both have among their samples, or at all if none
+    first = F.coalesce(*(F.when(F.col("samples")[i] == F.col("samples_2")[i], F.col("samples")[i]) for i in range(SAMPLES)),
+                       "entry")
     # bins whose counts differ in parity hold a shingle that only one of the sets has
     bits = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("parity_2")[i])) for i in range(BINS // 64))
-    rest = left.join(right, "entry").where(
-        (F.col("component") < F.col("component_2")) & (100 * F.least("n", "n_2") >= percent * F.greatest("n", "n_2"))
-        & ((100 + percent) * bits <= (100 - percent) * (F.col("n") + F.col("n_2")))) \
-        .select(F.least("id", "id_2").alias("a"), F.greatest("id", "id_2").alias("b")).distinct() \
-        .join(stars, ["a", "b"], "left_anti")
-    return extend_components(groups, _verified(rest, found, percent))
+    return left.join(right, "entry").where(
+        ((F.col("component_2") == F.col("main")) | (F.col("component") < F.col("component_2")))
+        & (100 * F.least("n", "n_2") >= percent * F.greatest("n", "n_2"))
+        & ((100 + percent) * bits <= (100 - percent) * (F.col("n") + F.col("n_2")))
+        & (first == F.col("entry"))) \
+        .select(F.least("id", "id_2").alias("a"), F.greatest("id", "id_2").alias("b"))
 
 
 def _verified(pairs: DataFrame, found: DataFrame, percent: int) -> DataFrame:
