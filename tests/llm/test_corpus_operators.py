@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from wardstat.llm import (languages, near_duplicates, packing, passages, quality_rules, subwords, toxicity,
+from wardstat.llm import (chunks, languages, near_duplicates, packing, passages, quality_rules, subwords, toxicity,
                           training_order, vector_search, web_archive)
 from wardstat.session import scratch_dir
 
@@ -101,6 +101,19 @@ def test_grouping_near_duplicates_leaves_no_texts_in_shuffle_files(spark):
     assert all(r.component_id == r.doc_id // 2 * 2 for r in groups.collect())
 
 
+def test_chunks_hold_ranges_of_ids_and_are_numbered_without_python(spark):
+    ids = [None, None, -7, 0, 0, 1 << 60, *range(3, 90)]
+    df = spark.createDataFrame([(i, "x" * 10) for i in ids], "doc_id long, text string")
+    for chunk_bytes, least in ((1 << 20, 1), (100, 8), (10, 60)):
+        rows, n = chunks.in_chunks(df, "doc_id", "text", chunk_bytes)
+        # each Python step that shares a task with another one keeps a further worker, and its memory, alive
+        assert "Python" not in rows._jdf.queryExecution().executedPlan().toString()
+        found = sorted(((r.doc_id is not None, r.doc_id or 0), r["_chunk"]) for r in rows.collect())
+        numbers = [chunk for _, chunk in found]
+        assert numbers == sorted(numbers) and numbers[0] == 0 and numbers[-1] < n
+        assert len(set(numbers)) >= least and len(dict(found)) == len(set(found))
+
+
 def test_unconnected_nodes_meet_once_however_many_entries_they_share(spark):
     entries = np.arange(40)
     samples = near_duplicates._samples(entries, np.zeros(40, int), 1).to_pylist()[0]

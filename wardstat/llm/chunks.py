@@ -13,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -111,14 +110,14 @@ def in_chunks(documents: DataFrame, id_column: str, text_column: str,
     bounds = documents.agg(F.percentile_approx(
         id_column, F.array(*(F.lit((i + 1) / chunks) for i in range(chunks - 1))), 100 * chunks)).first()[0] \
         if chunks > 1 else []
-    edges = np.array(bounds or [], np.int64)
-
-    @F.pandas_udf("int")
-    def chunk(ids: pd.Series) -> pd.Series:
-        known = ids.notna()
-        return pd.Series(np.where(known, np.searchsorted(edges, ids.where(known, 0).astype("int64")), 0))
-
-    return documents.withColumn("_chunk", chunk(F.col(id_column))), chunks
+    edges = [int(bound) for bound in bounds or []]
+    known = F.col(id_column).try_cast("long")
+    # a binary search for the number of smaller edges; in SQL, so that a task needs no second Python worker for it
+    chunk = F.aggregate(
+        F.array(*(F.lit(1 << i) for i in reversed(range(len(edges).bit_length())))).cast("array<int>"), F.lit(0),
+        lambda low, step: F.when(F.get(F.lit(edges).cast("array<long>"), low + step - 1) < known, low + step)
+        .otherwise(low))
+    return documents.withColumn("_chunk", chunk), chunks
 
 
 def _by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
